@@ -11,7 +11,7 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d*)?$"
 
 def plain_decimal(text: Column) -> Column:
     """The number written as a plain decimal, else null ('NaN', '1,5', 'abc'...)."""
-    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), F.try_cast(text, "double"))
+    return F.when(text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def edge_key(bucket: Column, p1: Column, p2: Column) -> Column:

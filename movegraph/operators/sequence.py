@@ -91,3 +91,54 @@ def number_runs(
     out = d.join(summary, on=[*keys, s], how="inner")
     out = out.withColumn(run_no, (F.col("__offset") + F.col("__opens") + F.col("__local")).cast("long"))
     return out.drop(s, "__prev", "__pos", "__start", "__local", "__opens", "__offset")
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_expr: Column,
+    value: Column,
+    prev: str = "prev",
+) -> DataFrame:
+    """Add ``prev``: ``value`` of the row just before, along ``order`` within
+    ``keys`` (null for the first row of a key). Two-level like
+    :func:`number_runs`; ``slice_expr`` must not decrease along ``order``."""
+    keys = list(keys)
+    order_cols = [F.col(c) for c in order]
+    s = "__slice"
+    d = df.withColumns({s: slice_expr, "__val": value})
+    w = Window.partitionBy(*keys, s).orderBy(*order_cols)
+    d = d.withColumns({"__lag": F.lag("__val").over(w), "__pos": F.row_number().over(w)})
+    summary = d.groupBy(*keys, s).agg(F.max_by("__val", F.struct(*order_cols)).alias("__last"))
+    ws = Window.partitionBy(*keys).orderBy(s)
+    summary = summary.select(*keys, s, F.lag("__last").over(ws).alias("__before"))
+    out = d.join(summary, on=[*keys, s], how="inner")
+    out = out.withColumn(prev, F.when(F.col("__pos") == 1, F.col("__before")).otherwise(F.col("__lag")))
+    return out.drop(s, "__val", "__lag", "__pos", "__before")
+
+
+def with_max_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_expr: Column,
+    value: str,
+    out_name: str = "max_before",
+) -> DataFrame:
+    """Add ``out_name``: the greatest ``value`` among rows strictly earlier along
+    ``order`` within ``keys`` (all rows when ``keys`` is empty). The slice
+    summary holds one row per slice, so even a keyless scan only gathers a
+    table as long as the number of slices."""
+    keys = list(keys)
+    order_cols = [F.col(c) for c in order]
+    s = "__slice"
+    d = df.withColumn(s, slice_expr)
+    w = Window.partitionBy(*keys, s).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__local", F.max(value).over(w))
+    summary = d.groupBy(*keys, s).agg(F.max(value).alias("__smax"))
+    ws = Window.partitionBy(*keys).orderBy(s).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, s, F.max("__smax").over(ws).alias("__before"))
+    out = d.join(summary, on=[*keys, s], how="inner")
+    out = out.withColumn(out_name, F.greatest("__local", "__before"))
+    return out.drop(s, "__local", "__before")

@@ -38,6 +38,7 @@ class TrajectoryOptions:
     """How pings become trajectories.
 
     order: ``"time"`` sorts by (ts, seq); ``"arrival"`` by seq alone.
+    tiebreak: columns that order pings of equal time (``("seq",)`` by default).
     per_date: also split trajectories by UTC calendar date.
     hour_in_bucket: ``False`` gives ``"<weekday>_0"`` buckets (times read as dates).
     float32: round coordinates to 32-bit floats before snapping.
@@ -46,6 +47,7 @@ class TrajectoryOptions:
 
     grid: Grid = CITY_GRID
     order: str = "time"
+    tiebreak: tuple[str, ...] = ("seq",)
     per_date: bool = False
     hour_in_bucket: bool = True
     float32: bool = False
@@ -61,7 +63,12 @@ class TrajectoryOptions:
 
     @property
     def order_cols(self) -> list[str]:
-        return ["ts", "seq"] if self.order == "time" else ["seq"]
+        return ["ts", *self.tiebreak] if self.order == "time" else ["seq"]
+
+    @property
+    def carried(self) -> list[str]:
+        """Columns kept from the input besides driver, position and time."""
+        return list(dict.fromkeys(c for c in self.order_cols if c != "ts"))
 
 
 DEFAULT = TrajectoryOptions()
@@ -70,7 +77,7 @@ DEFAULT = TrajectoryOptions()
 def snapped_pings(pings: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFrame:
     """Valid pings with their bucket, grid point (``point_id``) and snap distance
     (``metres``)."""
-    p = valid_pings(pings).select("seq", "driver_id", "lat", "lon", "ts")
+    p = valid_pings(pings).select(*opts.carried, "driver_id", "lat", "lon", "ts")
     if opts.float32:
         p = p.withColumns({"lat": F.col("lat").cast("float").cast("double"), "lon": F.col("lon").cast("float").cast("double")})
     bucket = week_hour_bucket(F.col("ts")) if opts.hour_in_bucket else weekday_bucket(F.col("ts"))
@@ -88,8 +95,8 @@ def number_stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataF
 
 
 def stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFrame:
-    """One row per stay: keys, stay_no, point_id, pings, first_ts, last_ts,
-    first_seq, last_seq (first and last in trajectory order)."""
+    """One row per stay: keys, stay_no, point_id, pings, first_ts and last_ts
+    (the times of its first and last ping in trajectory order)."""
     numbered = number_stays(snapped, opts)
     order = F.struct(*[F.col(c) for c in opts.order_cols])
     return numbered.groupBy(*opts.keys, "stay_no").agg(
@@ -97,8 +104,6 @@ def stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFrame:
         F.count(F.lit(1)).alias("pings"),
         F.min_by("ts", order).alias("first_ts"),
         F.max_by("ts", order).alias("last_ts"),
-        F.min_by("seq", order).alias("first_seq"),
-        F.max_by("seq", order).alias("last_seq"),
     )
 
 
