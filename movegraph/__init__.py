@@ -1,0 +1,8 @@
+"""Vehicle movement analytics on Spark.
+
+Location pings from phones, as broker messages, CSV uploads or a table, are
+decoded, checked, snapped to a city grid and assembled into trajectories per
+driver and hour of the week. The trajectories become weighted directed moves
+between grid points, published as keyed JSON messages, averaged across
+drivers, and used to estimate trip times.
+"""
