@@ -196,8 +196,12 @@ def with_geodesic_metres(
         names.append(f"{t}lam{k}")
     lam = F.col(f"{t}lam{steps}")
     settled = F.abs(lam - F.col(f"{t}lam{steps - 1}")) < F.lit(1e-12)
-    df = df.withColumn(out, F.when(settled, _finish(lam, L, su1, cu1, su2, cu2, ops)))
-    return df.drop(*names, f"{t}lam{steps}")
+    df = df.withColumn(f"{t}out", F.when(settled, _finish(lam, L, su1, cu1, su2, cu2, ops)))
+    keep = [c for c in df.columns if not c.startswith(t) and c != out]
+    # The one-element explode is a Generate node: a later filter on the
+    # distance stays above it instead of being inlined, alias by alias, into
+    # the iteration chain (which would grow the predicate exponentially).
+    return df.select(*keep, F.explode(F.array(F.col(f"{t}out"))).alias(out))
 
 
 def geodesic_metres(
