@@ -15,6 +15,7 @@ from ..operators.sequence import number_slice, time_slice, with_max_before, with
 from ..operators.trajectory import DEFAULT, MoveGraph
 from ..sources.csv_lines import typed_lines
 from ..sources.messages import decoded_records, distinct_records, valid_time_of
+from ..sources.replay import replay_messages
 from ..sources.tables import read_pings, read_table, usable_position, valid_pings
 
 # Ping checks, in the order they apply.
@@ -268,3 +269,9 @@ def usable_messages(messages: DataFrame) -> DataFrame:
     """Decoded records whose four fields decode within range, as pings."""
     r = decoded_records(messages).where(F.col("outcome") == "ok")
     return r.where(usable_position(F.col("lat"), F.col("lon")))
+
+
+def ping_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pings as input messages (seq, key, value), to replay the stream
+    job; :func:`movegraph.sources.replay.publish` writes them per driver."""
+    return replay_messages(read_pings(spark, data_dir)).drop("driver_id")
