@@ -6,3 +6,11 @@ driver and hour of the week. The trajectories become weighted directed moves
 between grid points, published as keyed JSON messages, averaged across
 drivers, and used to estimate trip times.
 """
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code with the functions Spark sends to Python workers
+# (pandas UDFs), so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
