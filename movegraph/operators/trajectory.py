@@ -63,7 +63,9 @@ class TrajectoryOptions:
 
     @property
     def order_cols(self) -> list[str]:
-        return ["ts", *self.tiebreak] if self.order == "time" else ["seq"]
+        # In arrival order seq is unique; ts rides along as a last key so that
+        # every branch of the scan reads the same columns.
+        return ["ts", *self.tiebreak] if self.order == "time" else ["seq", "ts"]
 
     @property
     def carried(self) -> list[str]:
@@ -91,7 +93,10 @@ def number_stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataF
     """Snapped pings with ``stay_no``: the 1-based number of the stay in its
     trajectory."""
     slice_expr = time_slice(F.col("ts"), opts.slice_seconds) if opts.order == "time" else number_slice(F.col("seq"), opts.seq_span)
-    return number_runs(snapped, opts.keys, opts.order_cols, slice_expr, "point_id", "stay_no")
+    # Only the columns the scan reads: its two branches (per-row windows and
+    # the slice summary) then share one shuffle and one snapping pass.
+    cols = list(dict.fromkeys([*opts.keys, *opts.order_cols, "point_id"]))
+    return number_runs(snapped.select(*cols), opts.keys, opts.order_cols, slice_expr, "point_id", "stay_no")
 
 
 def stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFrame:
