@@ -201,3 +201,17 @@ class MoveGraph:
             point_label(F.col("p2_id")).alias("p2"),
             F.col("run").cast("int").alias("edge"),
         )
+
+
+def edges_of_snapped(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFrame:
+    """The edge list of pings that already carry their bucket and grid point."""
+    s = stays(snapped, opts)
+    w = weighted_moves(moves(s, opts), dwell(s, opts), opts)
+    keys = [k for k in opts.keys if k != "driver_id"]
+    return w.select(
+        F.col("driver_id").alias("driverId"),
+        *keys,
+        point_label(F.col("p1_id")).alias("p1"),
+        point_label(F.col("p2_id")).alias("p2"),
+        F.col("edge").cast("int").alias("edge"),
+    )

@@ -275,3 +275,22 @@ def ping_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pings as input messages (seq, key, value), to replay the stream
     job; :func:`movegraph.sources.replay.publish` writes them per driver."""
     return replay_messages(read_pings(spark, data_dir)).drop("driver_id")
+
+
+def message_pings(messages: DataFrame) -> DataFrame:
+    """Usable pings of the message table with arrival fields: partition,
+    offset, arrived (broker time), driver_id, lat, lon, ts, bucket."""
+    r = decoded_records(messages).where(F.col("outcome") == "ok")
+    return r.select(
+        "partition", "offset", F.col("timestamp").alias("arrived"), "driver_id", "lat", "lon", "ts",
+        week_hour_bucket(F.col("ts")).alias("dayOfWeek_Hour"),
+    )
+
+
+def message_edge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream job's edge messages computed in one batch over the whole
+    message table: what the stream converges to."""
+    from ..streaming.jobs import _edge_messages, message_edges_of_pings
+
+    e = message_edges_of_pings(message_pings(_messages(spark, data_dir)))
+    return _edge_messages(e).select("key", "value")
