@@ -14,7 +14,7 @@ from ..functions.timefmt import week_hour_bucket
 from ..operators.sequence import number_slice, time_slice, with_max_before, with_previous
 from ..operators.trajectory import DEFAULT, MoveGraph
 from ..sources.csv_lines import typed_lines
-from ..sources.messages import decoded_records, distinct_records, valid_time_of
+from ..sources.messages import decoded_records, distinct_records, with_valid_time
 from ..sources.replay import replay_messages
 from ..sources.tables import read_pings, read_table, usable_position, valid_pings
 
@@ -96,7 +96,7 @@ def watermark_late_messages(
     more than two hours behind the newest ping time that arrived before them
     (arrival order: broker time, partition, offset)."""
     r = distinct_records(_messages(spark, data_dir))
-    r = r.select("partition", "offset", "timestamp", valid_time_of(F.col("value")).alias("event_time"))
+    r = with_valid_time(r.select("partition", "offset", "timestamp", "value"), "value", "event_time").drop("value")
     r = r.where(F.col("event_time").isNotNull())
     m = with_max_before(
         r, [], ["timestamp", "partition", "offset"], time_slice(F.col("timestamp"), slice_seconds), "event_time", "max_seen"
@@ -115,7 +115,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival: messages, the greatest delay (broker time minus ping
     time, seconds) and approximate 50th, 90th and 99th percentiles."""
     r = distinct_records(_messages(spark, data_dir))
-    r = r.select("timestamp", valid_time_of(F.col("value")).alias("t")).where(F.col("t").isNotNull())
+    r = with_valid_time(r.select("timestamp", "value"), "value", "t").drop("value").where(F.col("t").isNotNull())
     r = r.select(
         F.date_trunc("hour", F.col("timestamp")).alias("hour"),
         ((F.unix_micros("timestamp") - F.unix_micros("t")) / F.lit(1e6)).alias("delay_s"),
