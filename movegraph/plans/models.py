@@ -54,7 +54,7 @@ def train_duration_model(trips: DataFrame, seed: int = 7) -> PipelineModel:
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             RandomForestRegressor(
-                labelCol="label", featuresCol="features", numTrees=60, maxDepth=10, minInstancesPerNode=3, seed=seed
+                labelCol="label", featuresCol="features", numTrees=24, maxDepth=9, minInstancesPerNode=3, seed=seed
             ),
         ]
     )
