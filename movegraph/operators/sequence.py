@@ -55,7 +55,9 @@ def number_runs(
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
     s = "__slice"
-    d = df.withColumn(s, slice_expr)
+    # One explicit shuffle by (key, slice): the windows need exactly this
+    # partitioning, and both branches below (rows and slice summary) read it.
+    d = df.withColumn(s, slice_expr).repartition(*keys, s)
     w = Window.partitionBy(*keys, s).orderBy(*order_cols)
     d = d.withColumns(
         {
