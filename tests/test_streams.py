@@ -100,3 +100,26 @@ def test_positions_and_point_counts_equal_batch(spark, tiny, tmp_path):
     counts = counts.select("dayOfWeek_Hour", F.concat(F.lit("POINT_"), F.col("point_id").cast("string")).alias("point"), "pings", "drivers")
     cols = ["dayOfWeek_Hour", "point", "pings", "drivers"]
     assert_same_rows([r.asDict() for r in jobs.read_point_counts(spark, str(tmp_path / "cnt")).collect()], [r.asDict() for r in counts.collect()], cols)
+
+
+def test_general_pipeline_keeps_input_keys(spark, tiny, message_feed, tmp_path):
+    staged, folder = message_feed
+    feed(staged, folder)
+    out = str(tmp_path / "out")
+    source = StreamSource("parquet", folder, MESSAGE_SCHEMA, max_per_trigger=2)
+
+    def transform(df):
+        return df.where(F.col("outcome") == "ok").select("_key", "driver_id", "lat", "lon")
+
+    jobs.start_message_pipeline(spark, source, transform, out)
+    got = spark.read.parquet(f"{out}/messages").collect()
+    from movegraph.sources.messages import decoded_records
+
+    want = decoded_records(spark.read.parquet(os.path.join(tiny, "ping_messages.parquet"))).where("outcome = 'ok'")
+    assert len(got) == want.count()
+    import json
+
+    for r in got[:50]:
+        v = json.loads(r.value)
+        assert set(v) <= {"driver_id", "lat", "lon"}
+        assert r.key is None or json.loads(r.key)["driverId"] is not None
