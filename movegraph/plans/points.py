@@ -115,11 +115,16 @@ def snap_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_drivers_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city grid point over the whole period: exact pings and an estimate of
-    distinct drivers (HyperLogLog++, 1 % relative standard deviation)."""
+    distinct drivers.
+
+    The estimate is a DataSketches HLL sketch (2^14 buckets, about 0.8 %
+    relative error), merged map-side; it counts exactly while a point has few
+    drivers, where a plain HyperLogLog's one-off errors are large in relative
+    terms."""
     s = snapped_valid_pings(spark, data_dir)
     g = s.groupBy("point_id").agg(
         F.count(F.lit(1)).alias("pings"),
-        F.approx_count_distinct("driver_id", 0.01).alias("drivers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("driver_id", 14)).alias("drivers"),
     )
     return g.select(point_label(F.col("point_id")).alias("point"), "pings", "drivers")
 
