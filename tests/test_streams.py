@@ -123,3 +123,20 @@ def test_general_pipeline_keeps_input_keys(spark, tiny, message_feed, tmp_path):
         v = json.loads(r.value)
         assert set(v) <= {"driver_id", "lat", "lon"}
         assert r.key is None or json.loads(r.key)["driverId"] is not None
+
+
+def test_edge_average_stream_equals_batch(spark, tiny, message_feed, tmp_path):
+    staged, folder = message_feed
+    out = str(tmp_path / "out")
+    source = StreamSource("parquet", folder, MESSAGE_SCHEMA, max_per_trigger=1)
+    feed(staged[:2], folder)
+    jobs.start_edge_average(spark, source, out)
+    feed(staged[2:], folder)
+    jobs.start_edge_average(spark, source, out)
+    got = [r.asDict() for r in jobs.read_averages(spark, out).collect()]
+    e = ingest.message_edge_messages(spark, tiny)
+    v = e.select(F.from_json("value", "driverId string, dayOfWeek_Hour string, p1 string, p2 string, edge int").alias("v")).select("v.*")
+    want = v.groupBy("dayOfWeek_Hour", "p1", "p2").agg(
+        F.avg("edge").alias("avg_edge"), F.count(F.lit(1)).alias("n_edges"), F.countDistinct("driverId").alias("drivers")
+    )
+    assert_same_rows(got, [r.asDict() for r in want.collect()], ["dayOfWeek_Hour", "p1", "p2", "avg_edge", "n_edges", "drivers"])
