@@ -16,6 +16,7 @@ from ..operators.trajectory import DEFAULT, MoveGraph
 from ..sources.csv_lines import typed_lines
 from ..sources.messages import decoded_records, distinct_records, with_valid_time
 from ..sources.replay import replay_messages
+from ..streaming.jobs import edge_message_rows, message_edges_of_pings
 from ..sources.tables import read_pings, read_table, usable_position, valid_pings
 
 # Ping checks, in the order they apply.
@@ -287,10 +288,8 @@ def message_pings(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_edge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def messageedge_message_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream job's edge messages computed in one batch over the whole
     message table: what the stream converges to."""
-    from ..streaming.jobs import _edge_messages, message_edges_of_pings
-
     e = message_edges_of_pings(message_pings(_messages(spark, data_dir)))
-    return _edge_messages(e).select("key", "value")
+    return edge_message_rows(e).select("key", "value")
