@@ -28,6 +28,7 @@ from ..functions.timefmt import utc_date, week_hour_bucket, weekday_bucket
 from ..sources.tables import valid_pings
 from .grid import CITY_GRID, Grid, point_label
 from .sequence import number_runs, number_slice, time_slice
+from ..session import new_run_dir
 from .snap import snap_to_grid
 
 BUCKET = "dayOfWeek_Hour"
@@ -159,13 +160,31 @@ class MoveGraph:
     Each property builds a lazy plan; nothing runs until an action.
     """
 
-    def __init__(self, pings: DataFrame, opts: TrajectoryOptions = DEFAULT):
+    def __init__(self, pings: DataFrame, opts: TrajectoryOptions = DEFAULT, materialize: bool = False):
         self.opts = opts
         self.pings = pings
+        self.materialize = materialize
+        self._snapped: DataFrame | None = None
 
     @property
     def snapped(self) -> DataFrame:
-        return snapped_pings(self.pings, self.opts)
+        """Valid pings with bucket and grid point.
+
+        With ``materialize`` they are written once as a Parquet table under the
+        shared scratch folder and read back: every later step (the two
+        branches of the ordered scan, stays, per-point counts) reads them
+        several times, so on large inputs writing the few snapped columns
+        costs less than snapping again, and it cuts the lineage before the
+        shuffles. On small inputs the write costs more than it saves.
+        """
+        if self._snapped is None:
+            s = snapped_pings(self.pings, self.opts)
+            if self.materialize:
+                path = new_run_dir(s.sparkSession, "snapped-pings")
+                s.write.parquet(path)
+                s = s.sparkSession.read.parquet(path)
+            self._snapped = s
+        return self._snapped
 
     @property
     def stays(self) -> DataFrame:
