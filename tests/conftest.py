@@ -42,7 +42,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -65,16 +65,27 @@ def _norm(v):
 
 
 def rows_of(df_or_rows, columns):
-    """Normalised tuples (floats rounded, times as UTC text) for multiset checks."""
+    """Normalised tuples (times as UTC text, floats kept) for multiset checks."""
     out = []
     for r in df_or_rows:
         out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row):
+    # Floats are rounded coarsely for ordering only; equality is checked with a tolerance.
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def _same(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
 
 
 def assert_same_rows(spark_rows, ref_rows, columns):
     a = rows_of(spark_rows, columns)
     b = rows_of(ref_rows, columns)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not all(_same(u, v) for u, v in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
