@@ -45,12 +45,35 @@ def weekday_bucket(ts: Column) -> Column:
 # Accepted ping time text: date, a space or 'T', time, and an optional fraction
 # of at most six digits.
 PING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_PING_TIME_PARTS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
 
 
 def parse_ping_time(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (space or ``T``) as a timestamp;
-    null for any other text, including impossible dates. The text is read in
-    the session time zone, which the jobs expect to be UTC."""
-    iso = F.regexp_replace(text, "T", " ")
-    parsed = F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-    return F.when(text.rlike(PING_TIME_PATTERN), parsed)
+    """Parse ``yyyy-MM-dd HH:mm:ss[.ffffff]`` (space or ``T``) as a UTC time;
+    null for any other text, including impossible dates. Independent of the
+    session time zone."""
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _PING_TIME_PARTS, i)
+
+    ts = F.try_make_timestamp(
+        part(1).cast("int"),
+        part(2).cast("int"),
+        part(3).cast("int"),
+        part(4).cast("int"),
+        part(5).cast("int"),
+        part(6).cast("decimal(8,6)"),
+        F.lit("UTC"),
+    )
+    return F.when(text.rlike(PING_TIME_PATTERN), ts)
+
+
+def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
+    """A time written as UTC wall-clock text, whatever the session time zone."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)
+
+
+def utc_hour(ts: Column) -> Column:
+    """The time truncated to its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geodesy import with_geodesic_metres
-from ..functions.timefmt import week_hour_bucket
+from ..functions.timefmt import utc_hour, week_hour_bucket
 from ..operators.sequence import number_slice, time_slice, with_max_before, with_previous
 from ..operators.trajectory import DEFAULT, MoveGraph
 from ..sources.csv_lines import typed_lines
@@ -118,7 +118,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     r = distinct_records(_messages(spark, data_dir))
     r = with_valid_time(r.select("timestamp", "value"), "value", "t").drop("value").where(F.col("t").isNotNull())
     r = r.select(
-        F.date_trunc("hour", F.col("timestamp")).alias("hour"),
+        utc_hour(F.col("timestamp")).alias("hour"),
         ((F.unix_micros("timestamp") - F.unix_micros("t")) / F.lit(1e6)).alias("delay_s"),
     )
     g = r.groupBy("hour").agg(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import utc_text
+
 
 def replay_messages(pings: DataFrame) -> DataFrame:
     """``seq, key, value`` (JSON text) for every ping with a driver, a time
@@ -26,7 +28,7 @@ def replay_messages(pings: DataFrame) -> DataFrame:
     value = F.to_json(
         F.struct(
             n.alias("driverId"),
-            F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("time"),
+            utc_text(F.col("ts")).alias("time"),
             F.col("lat").alias("lat"),
             F.col("lon").alias("long"),
         )

@@ -58,3 +58,24 @@ def test_consecutive_stays_differ(spark, data_root):
     j = s.join(nxt, ["driver_id", "dayOfWeek_Hour", "stay_no"])
     assert j.where(F.col("point") == F.col("next_point")).count() == 0
     assert j.count() > 0
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from movegraph.functions.timefmt import parse_ping_time, utc_text, week_hour_bucket
+
+    df = spark.createDataFrame(
+        [("2024-03-04 19:05:09.922223",), ("2024-03-04T01:02:03.5",), ("2024-02-30 10:00:00",), ("04/03/2024 10:00:00",)], "t string"
+    )
+    q = df.select(F.unix_micros(parse_ping_time(F.col("t"))).alias("us")).withColumn(
+        "b", week_hour_bucket(F.timestamp_micros("us"))
+    ).withColumn("txt", utc_text(F.timestamp_micros("us")))
+    before = q.collect()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tehran")
+        after = q.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert before[0].us == 1709579109922223 and before[0].b == "2_19" and before[0].txt == "2024-03-04 19:05:09.922223"
+    assert before[2].us is None and before[3].us is None
