@@ -63,7 +63,7 @@ class Grid:
         )
 
 
-# The city grid of the original job: 100 x 100 points between these bounds
+# The city grid of the legacy stream job: 100 x 100 points between these bounds
 # (degrees, WGS-84), south-west corner first.
 CITY_GRID = Grid(
     south=35.68602496156509,

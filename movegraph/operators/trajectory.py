@@ -6,7 +6,7 @@ bucket fall together. Each ping is snapped to its nearest grid point. A *stay*
 is a maximal run of consecutive pings at one point; a *move* is the step from
 one stay to the next. The *edge* of a move weighs it by how many pings the
 trajectory has at the point it leaves, over all visits (the weighting of the
-original job); ``run`` is the length of the stay just left.
+legacy stream job); ``run`` is the length of the stay just left.
 
 Everything is keyed joins and aggregations:
 

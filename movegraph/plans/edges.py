@@ -49,7 +49,7 @@ def weighted_edges_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_edges_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original stream job's literal output, for migration checks: times
+    """The legacy stream job's literal output, for migration checks: times
     read as dates (every bucket is ``<weekday>_0``), coordinates rounded to
     32-bit floats, trajectories in arrival order."""
     opts = DEFAULT.with_(order="arrival", hour_in_bucket=False, float32=True)
