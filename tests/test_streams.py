@@ -140,3 +140,43 @@ def test_edge_average_stream_equals_batch(spark, tiny, message_feed, tmp_path):
         F.avg("edge").alias("avg_edge"), F.count(F.lit(1)).alias("n_edges"), F.countDistinct("driverId").alias("drivers")
     )
     assert_same_rows(got, [r.asDict() for r in want.collect()], ["dayOfWeek_Hour", "p1", "p2", "avg_edge", "n_edges", "drivers"])
+
+
+def test_hourly_stream_drops_late_pings(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from movegraph.operators.grid import CITY_GRID as G
+
+    def point(n):
+        r, c = divmod(n, G.cols)
+        return G.south + r * G.lat_step, G.west + c * G.lon_step
+
+    # Made-up messages of one driver: two pings in the 10:00 hour, one at
+    # 13:00 that moves the watermark past that hour, then a ping for 10:30
+    # arriving late, and one at 16:00.
+    pings = [
+        [("2024-03-05 10:00:00", 10), ("2024-03-05 10:00:05", 11)],
+        [("2024-03-05 13:00:00", 12)],
+        [("2024-03-05 10:30:00", 13), ("2024-03-05 16:00:00", 14)],
+    ]
+    folder = str(tmp_path / "feed")
+    os.makedirs(folder)
+    offset = 0
+    base = dt.datetime(2024, 3, 5, 17, 0, 0)
+    for i, batch in enumerate(pings):
+        rows = []
+        for t, n in batch:
+            lat, lon = point(n)
+            value = json.dumps({"driverId": 7, "time": t, "lat": lat, "long": lon}).encode()
+            rows.append(("city-pings", 0, offset, base + dt.timedelta(seconds=offset), b'{"driverId": 7}', value))
+            offset += 1
+        df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+        path = str(tmp_path / f"staged-{i}")
+        df.coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.link(os.path.join(path, part), os.path.join(folder, f"m-{i:02d}.parquet"))
+        out = str(tmp_path / "out")
+        jobs.start_hourly_edges(spark, StreamSource("parquet", folder, MESSAGE_SCHEMA, max_per_trigger=1), out)
+    got = sorted((str(r.hour), r.p1, r.p2, r.edge) for r in jobs.read_hourly_edges(spark, out).collect())
+    assert got == [("2024-03-05 10:00:00", "POINT_10", "POINT_11", 1)]
