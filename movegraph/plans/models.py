@@ -66,12 +66,12 @@ def train_duration_model(trips: DataFrame, seed: int = 7) -> PipelineModel:
         c.unpersist()
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out trip and request predictions; the fitted model is saved under
-    the scratch folder."""
+def trip_duration_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Held-out trip and request predictions; the fitted model is saved at
+    ``model_path`` (a fresh folder under the scratch folder by default)."""
     trips = read_table(spark, data_dir, "trips")
     model = train_duration_model(trips)
-    model.write().overwrite().save(new_run_dir(spark, "trip_duration_model"))
+    model.write().overwrite().save(model_path or new_run_dir(spark, "trip_duration_model"))
     held = clean_trips(trips).where(F.col("usable") & is_holdout(F.col("trip_id")))
     held = _features(held, "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon", "started_at")
     req = read_table(spark, data_dir, "trip_requests").where(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from .edges import weighted_edges
 from .ingest import move_graph_batch, ping_dedup, ping_quarantine
+from .models import trip_duration_model
 from .trips import trip_log_clean
 from ..sources.tables import read_pings
 
@@ -41,3 +42,9 @@ def write_edge_table(spark: SparkSession, data_dir: str, out: str, from_csv: boo
     lines with ``from_csv``."""
     e = move_graph_batch(spark, data_dir) if from_csv else weighted_edges(spark, data_dir)
     write(e, out, ["dayOfWeek_Hour"])
+
+
+def write_duration_predictions(spark: SparkSession, data_dir: str, model_out: str, predictions_out: str) -> None:
+    """Fit the trip-duration model, save it at ``model_out`` and write its
+    predictions (held-out trips and requests) to ``predictions_out``."""
+    write(trip_duration_model(spark, data_dir, model_out), predictions_out, ["kind"])
