@@ -79,3 +79,21 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     assert before == after
     assert before[0].us == 1709579109922223 and before[0].b == "2_19" and before[0].txt == "2024-03-04 19:05:09.922223"
     assert before[2].us is None and before[3].us is None
+
+
+def test_edges_do_not_depend_on_slices_or_partitions(spark, data_root):
+    from movegraph.operators.trajectory import DEFAULT, MoveGraph
+
+    p = spark.read.parquet(os.path.join(data_root, "odd", "pings.parquet"))
+    base = sorted(tuple(r) for r in MoveGraph(p).edges().collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, secs, span in (("1", 5, 1 << 8), ("13", 3600, 1 << 20)):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            for order in ("time", "arrival"):
+                opts = DEFAULT.with_(order=order, slice_seconds=secs, seq_span=span)
+                got = sorted(tuple(r) for r in MoveGraph(p, opts).edges().collect())
+                ref = base if order == "time" else sorted(tuple(r) for r in MoveGraph(p, DEFAULT.with_(order="arrival")).edges().collect())
+                assert got == ref, (parts, secs, order)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
