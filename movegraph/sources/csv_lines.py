@@ -26,7 +26,7 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     line numbers (the header is line 1); many files spread over many tasks.
     Fields are parsed with Spark's CSV parser, all as text, empty as null.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), "value"
     )
     rows = raw.select("file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "text"))
