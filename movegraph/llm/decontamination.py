@@ -8,8 +8,6 @@ seed. Passages that share a seed with an item are aligned with it word by word
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,28 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from movegraph.llm.storage import stored
+from movegraph.llm.words import gram_hashes, normalized
 
-WORDS = re.compile(r"\w+")
 FILTER_BITS = 24
 SEED_WINDOW = 2
 MISMATCH, GAP = 0.25, 0.5
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def normalized(text: str | None) -> list[str]:
-    return WORDS.findall(text.lower()) if text else []
-
-
-def gram_hashes(words: list[str], size: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``size`` words."""
-    if len(words) < size:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(zlib.crc32, " ".join(words).encode().split(b" ")), np.uint64, len(words))
-    total = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        total = (total ^ codes[i : i + len(total)]) * MIX
-        total ^= total >> np.uint64(29)
-    return total
 
 
 def filter_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

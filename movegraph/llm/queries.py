@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movegraph.llm import decontamination, html, language, merkle, mixing, sharding, simhash
+from movegraph.llm import decontamination, html, language, merkle, mixing, passages, repeats, sharding, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,6 +65,24 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, word for word or nearly."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    lengths = F.transform("removed", lambda s: s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", html.main_text(F.col("html")).alias("text"))
