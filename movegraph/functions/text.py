@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d*)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d*)?\z"
 
 
 def plain_decimal(text: Column) -> Column:

@@ -44,7 +44,7 @@ def weekday_bucket(ts: Column) -> Column:
 
 # Accepted ping time text: date, a space or 'T', time, and an optional fraction
 # of at most six digits.
-PING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+PING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?\z"
 _PING_TIME_PARTS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
 
 

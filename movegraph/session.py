@@ -33,12 +33,14 @@ def build_session(master: str | None = None, app: str = "movegraph", conf: dict
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only where that is unset (a
-    local run or a test) is a fresh local folder made and set.
+    It is the cluster's ``spark.checkpoint.dir``. Only where that is unset and
+    Spark runs on this machine alone is a fresh local folder made and set.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="movegraph-")
         spark.conf.set("spark.checkpoint.dir", d)

@@ -21,18 +21,11 @@ def replay_messages(pings: DataFrame) -> DataFrame:
     p = pings.where(
         F.col("driver_id").isNotNull() & F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull() & finite
     )
-    # The driver id travels as a JSON number.
-    n = F.col("driver_id").try_cast("decimal(38,0)")
-    p = p.where(n.isNotNull())
-    key = F.to_json(F.struct(n.alias("driverId")))
-    value = F.to_json(
-        F.struct(
-            n.alias("driverId"),
-            utc_text(F.col("ts")).alias("time"),
-            F.col("lat").alias("lat"),
-            F.col("lon").alias("long"),
-        )
-    )
+    # A driver id of digits travels as a JSON number, any other as a string.
+    number = F.when(F.col("driver_id").rlike(r"^(0|[1-9]\d{0,37})\z"), F.concat(F.lit('{"driverId":'), "driver_id", F.lit("}")))
+    key = F.coalesce(number, F.to_json(F.struct(F.col("driver_id").alias("driverId"))))
+    rest = F.to_json(F.struct(utc_text(F.col("ts")).alias("time"), F.col("lat").alias("lat"), F.col("lon").alias("long")))
+    value = F.concat(key.substr(F.lit(1), F.length(key) - 1), F.lit(","), rest.substr(F.lit(2), F.length(rest)))
     return p.select("seq", key.alias("key"), value.alias("value"), "driver_id")
 
 
@@ -45,9 +38,11 @@ def publish(
     partition there. Any file format writes ``partition, key, value`` files,
     one folder per partition, each sorted by seq.
     """
-    m = messages.repartition(partitions, "driver_id").sortWithinPartitions("seq")
+    m = messages.withColumn("partition", F.pmod(F.xxhash64("driver_id"), F.lit(partitions)).cast("int"))
+    # Sorted by partition first: the file writer keeps an order that begins with its own.
+    m = m.repartition(partitions, "partition").sortWithinPartitions("partition", "seq")
     out = m.select(
-        F.pmod(F.xxhash64("driver_id"), F.lit(partitions)).cast("int").alias("partition"),
+        "partition",
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
     )

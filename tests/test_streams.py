@@ -1,5 +1,6 @@
 """Stream jobs, fed in several micro-batches with a restart, equal the batch jobs."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -28,8 +29,9 @@ def split_table(src, folder, name, parts, sort_col):
 
 @pytest.fixture
 def message_feed(tiny, tmp_path):
+    """Three files in order of time, fed newest first: the later ones are days behind."""
     src = os.path.join(tiny, "ping_messages.parquet")
-    staged = split_table(src, str(tmp_path / "staged"), "messages", 3, "timestamp")
+    staged = split_table(src, str(tmp_path / "staged"), "messages", 3, "timestamp")[::-1]
     return staged, str(tmp_path / "feed")
 
 
@@ -180,3 +182,41 @@ def test_hourly_stream_drops_late_pings(spark, tmp_path):
         jobs.start_hourly_edges(spark, StreamSource("parquet", folder, MESSAGE_SCHEMA, max_per_trigger=1), out)
     got = sorted((str(r.hour), r.p1, r.p2, r.edge) for r in jobs.read_hourly_edges(spark, out).collect())
     assert got == [("2024-03-05 10:00:00", "POINT_10", "POINT_11", 1)]
+
+
+def test_distinct_pings_equal_batch_across_restart(spark, tiny, message_feed, tmp_path):
+    staged, folder = message_feed
+    out = str(tmp_path / "out")
+    source = StreamSource("parquet", folder, MESSAGE_SCHEMA, max_per_trigger=1)
+    assert jobs.read_ping_dedup(spark, out).count() == 0
+    feed(staged[:1], folder)
+    jobs.start_ping_dedup(spark, source, out)
+    feed(staged[1:], folder)
+    jobs.start_ping_dedup(spark, source, out)
+    from movegraph.sources.messages import decoded_records
+
+    records = decoded_records(spark.read.parquet(os.path.join(tiny, "ping_messages.parquet")))
+    records = records.where("driver_id is not null and time_text is not null and lat is not null and lon is not null")
+    first = {}
+    for r in sorted(records.collect(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        content = (r.driver_id, r.time_text, repr(r.lat), repr(r.lon))
+        first.setdefault(content, [r.partition, r.offset, 0])[2] += 1
+    got = {(r.driver_id, r.time, repr(r.lat), repr(r.lon)): [r.partition, r.offset, r.copies] for r in jobs.read_ping_dedup(spark, out).collect()}
+    assert got == first
+
+
+def test_general_pipeline_with_a_schema_keeps_running_until_stopped(spark, tiny, message_feed, tmp_path):
+    staged, folder = message_feed
+    feed(staged[:1], folder)
+    out = str(tmp_path / "out")
+    source = StreamSource("parquet", folder, MESSAGE_SCHEMA)
+    query = jobs.start_message_pipeline(
+        spark, source, lambda df: df.where("lat > 0"), out, schema="driverId string, lat double", every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{out}/messages").collect()
+    assert rows and all(set(json.loads(r.value)) == {"driverId", "lat"} for r in rows)

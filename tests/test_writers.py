@@ -12,7 +12,8 @@ from movegraph.sources.replay import publish, replay_messages
 
 def test_replay_publishes_each_driver_to_one_partition(spark, tiny, tmp_path):
     out = str(tmp_path / "msgs")
-    publish(replay_messages(spark.read.parquet(os.path.join(tiny, "pings.parquet"))), 4, path=out)
+    pings = spark.read.parquet(os.path.join(tiny, "pings.parquet"))
+    publish(replay_messages(pings.orderBy(F.rand(3))), 4, path=out)
     seen = {}
     for part in sorted(os.listdir(out)):
         if not part.startswith("partition="):
@@ -25,8 +26,13 @@ def test_replay_publishes_each_driver_to_one_partition(spark, tiny, tmp_path):
                 v = json.loads(r["value"])
                 d = v["driverId"]
                 seen.setdefault(d, []).append((part, v["time"]))
+    sent = {}
+    for r in replay_messages(pings).orderBy("seq").collect():
+        v = json.loads(r["value"])
+        sent.setdefault(v["driverId"], []).append(v["time"])
     for d, rows in seen.items():
         assert len({p for p, _ in rows}) == 1, d
+        assert [t for _, t in rows] == sent[d]
     assert sum(len(v) for v in seen.values()) == replay_messages(spark.read.parquet(os.path.join(tiny, "pings.parquet"))).count()
 
 
