@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from movegraph.llm.frames import in_batches
 from movegraph.llm.storage import stored
 
 BASE = 0x9E3779B97F4A7C15
@@ -32,7 +33,7 @@ PIECE = 1 << 20  # starts of a long text that are looked at together
 TOGETHER = 2_048  # phrases with one context that are compared in one task
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=None)  # a few sizes: powers of two up to that of the longest piece
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     both = []
     for base in (BASE, pow(BASE, -1, 2**64)):
@@ -46,7 +47,7 @@ class Rolling:
     """Hashes of any substring of ``data``, equal for equal substrings."""
 
     def __init__(self, data: bytes):
-        self.up, down = powers(1 << len(data).bit_length())
+        self.up, down = powers(1 << max(17, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTES[np.frombuffer(data, np.uint8)] * down[: len(data)], out=self.sums[1:])
 
@@ -106,10 +107,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
-                for first, last, context, whole in phrases((text or "").encode(), length):
-                    yield pd.DataFrame({"row": row, "first": first, "last": last, "context": context.view(np.int64), "whole": whole.view(np.int64)})
+        yield from in_batches(
+            {"row": np.full(len(first), row), "first": first, "last": last, "context": context.view(np.int64), "whole": whole.view(np.int64)}
+            for batch in batches
+            for row, text in zip(batch["row"], batch["text"])
+            for first, last, context, whole in phrases((text or "").encode(), length)
+        )
 
     place = "row long, first long, last long"
     parsed = stored(keyed.select("row", "text").mapInPandas(parse, f"{place}, context long, whole long"), "phrases")
@@ -143,11 +146,12 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return pd.DataFrame([(row[i], first[i] + a, first[i] + b) for i, a, b in found], columns=["row", "first", "last"])
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for context, n, row, first, piece in zip(*(batch[c] for c in ("context", "n", "row", "first", "piece"))):
-                starts = np.arange(len(piece) - length + 1)
-                hashes = Rolling(piece)(starts, starts + length).view(np.int64)
-                yield pd.DataFrame({"context": context, "suffix": hashes, "n": n, "row": row, "first": first + starts})
+        def of(context: int, n: int, row: int, first: int, piece: bytes) -> dict[str, np.ndarray]:
+            starts = np.arange(len(piece) - length + 1)
+            same = {name: np.full(len(starts), x) for name, x in (("context", context), ("n", n), ("row", row))}
+            return same | {"suffix": Rolling(piece)(starts, starts + length).view(np.int64), "first": first + starts}
+
+        yield from in_batches(of(*r) for batch in batches for r in zip(*(batch[c] for c in ("context", "n", "row", "first", "piece"))))
 
     some = pieces.filter(F.col("kinds") <= TOGETHER).groupBy("context").applyInPandas(compare, place)
     # Contexts with very many phrases are counted suffix by suffix, across tasks.
