@@ -48,7 +48,7 @@ class LanguageModel:
         for size in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in grams(word, size) if g in self.grams]
             if known:
-                return self.gram_logs[known].mean(axis=0)
+                return self.gram_logs[known].sum(axis=0) / len(known)
         return np.zeros(len(self.languages))
 
     def predictor(self):
@@ -143,4 +143,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> Column:
         for texts in batches:
             yield pd.DataFrame([predict(t) for t in texts], columns=["lang", "score"])
 
-    return run(F.col("text"))
+    # So marked, Spark does not run the model again for a filter on its result.
+    return run.asNondeterministic()(F.col("text"))
