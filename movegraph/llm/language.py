@@ -11,7 +11,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,35 +43,51 @@ class LanguageModel:
     word_logs: np.ndarray
     gram_logs: np.ndarray
 
-    def unseen(self, word: str) -> np.ndarray:
-        for size in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[g] for g in grams(word, size) if g in self.grams]
-            if known:
-                return self.gram_logs[known].sum(axis=0) / len(known)
-        return np.zeros(len(self.languages))
-
-    def predictor(self):
-        """A function from a text to its language and the posterior of that language."""
-        unseen = lru_cache(maxsize=1 << 17)(self.unseen)
-
-        def predict(text: str | None) -> tuple[str, float]:
-            words = words_of(text)
-            if not words or not self.languages:
-                return UNDETERMINED, 0.0
-            rows, total = [], np.zeros(len(self.languages))
-            for word, n in Counter(words).items():
-                row = self.words.get(word)
-                if row is None:
-                    total += n * unseen(word)
-                else:
-                    rows.append((row, n))
-            if rows:
-                known = np.array(rows)
-                total += known[:, 1] @ self.word_logs[known[:, 0]]
-            best = int(total.argmax())
-            return self.languages[best], float(1 / np.exp(total - total[best]).sum())
-
-        return predict
+    def scores(self, words: np.ndarray) -> np.ndarray:
+        """A row of log frequencies for each word: its own, or the mean over its longest known n-grams."""
+        known = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
+        found = self.word_logs[known] if len(self.word_logs) else np.zeros((len(words), len(self.languages)))
+        rows: list[int] = []
+        sizes: list[int] = []
+        unseen = np.flatnonzero(known < 0)
+        for word in words[unseen]:
+            before = len(rows)
+            for size in range(LONGEST_GRAM, 0, -1):
+                rows += [self.grams[g] for g in grams(word, size) if g in self.grams]
+                if len(rows) > before:
+                    break
+            sizes.append(len(rows) - before)
+        of = np.repeat(np.arange(len(unseen)), sizes)
+        for i in range(len(self.languages)):
+            total = np.bincount(of, self.gram_logs[rows, i], len(unseen)) if rows else 0.0
+            found[unseen, i] = total / np.maximum(sizes, 1)
+        return found
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """The language of each text and its posterior."""
+        parts = [words_of(t) if self.languages else [] for t in texts]
+        codes, unique = pd.factorize(np.array([w for words in parts for w in words], object))
+        if not len(codes):
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        of, logs = np.repeat(np.arange(len(parts)), [len(words) for words in parts]), self.scores(unique)
+        total = np.stack([np.bincount(of, column[codes], len(parts)) for column in logs.T], axis=1)
+        best = total.argmax(axis=1)
+        score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        return [(self.languages[b], s) if words else (UNDETERMINED, 0.0) for words, b, s in zip(parts, best.tolist(), score.tolist())]
+
+
+def together(texts: pd.Series, characters: int = 1 << 21) -> Iterator[list[str | None]]:
+    """Whole texts in lists of about so many characters, to bound the memory their words take."""
+    held: list[str | None] = []
+    size = 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "")
+        if size >= characters:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,9 +154,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> Column:
 
     @F.pandas_udf(RESULT)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        predict = shared.value.predictor()
         for texts in batches:
-            yield pd.DataFrame([predict(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([r for part in together(texts) for r in shared.value.predict(part)], columns=["lang", "score"])
 
     # So marked, Spark does not run the model again for a filter on its result.
     return run.asNondeterministic()(F.col("text"))

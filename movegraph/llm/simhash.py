@@ -150,6 +150,15 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
     return found.filter("a <> b").select("a", "b").unionByName(second.select("a", "b"))
 
 
+def _grouped(prints: DataFrame, least: Column, radius: int) -> DataFrame:
+    """``fingerprint, root, first`` for each distinct fingerprint; ``first`` is the least value among its rows."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(least).alias("first"))
+    roots = connected_components(near_links(distinct.select(F.col("fingerprint").alias("value")), radius))
+    return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first"
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id, fingerprint (long), component_id`` for every document.
 
@@ -159,9 +168,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
     component of their text and name none. Rows that repeat an id are kept.
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint")), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(distinct.select(F.col("fingerprint").alias("value")), radius))
-    placed = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    placed = _grouped(prints, F.col("doc_id"), radius)
     named = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = placed.join(named, "root").select("fingerprint", "component_id")
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The documents without near-duplicates: of each group the one with the smallest id stays.
+
+    All columns are kept. Different texts under one id are told apart, so that
+    none is lost to a repeated id. A document without an id stays only if its
+    group has none with one. Rows with equal id and text count once.
+    """
+    name, content = F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text")
+    least = F.struct(F.col("name") == "", "doc_id", "name", "content")
+    prints = docs.select("doc_id", name.alias("name"), content.alias("content"), simhash(F.col("text"), shingle).alias("fingerprint"))
+    first = _grouped(stored(prints, "simhash"), least, radius).groupBy("root").agg(F.min("first").alias("first"))
+    # Equal rows merge before the shuffle, so many copies of one do not meet in a task.
+    rows = docs.select(name.alias("name"), content.alias("content"), F.struct("*").alias("row"))
+    distinct = rows.groupBy("name", "content").agg(F.min("row").alias("row"))
+    return distinct.join(first.select("first.name", "first.content"), ["name", "content"], "left_semi").select("row.*")

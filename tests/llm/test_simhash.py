@@ -79,3 +79,15 @@ def test_documents_get_the_smallest_id_they_reach(spark):
     got = sorted(((r["doc_id"] or 0), r["component_id"]) for r in found.collect())
     assert got == [(0, 4), (2, 2), (4, 4), (7, 7), (8, 7), (9, 4), (9, 4)]
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [
+        (9, long, "a"), (4, long + " end", "b"), (4, "another text under the same id", "c"), (None, long, "d"),
+        (None, "only known without an id", "e"), (None, "only known without an id", "e"), (7, None, "f"), (8, "", None),
+    ]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, name string"))
+    assert kept.columns == ["doc_id", "text", "name"]
+    assert sorted(r["name"] for r in kept.collect()) == ["b", "c", "e", "f"]
+    assert simhash.one_of_each_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
