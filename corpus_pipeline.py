@@ -6,7 +6,7 @@ documents; the last one adds the shard and the place in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from movegraph.llm import decontamination, language, mixing, sharding, simhash
@@ -24,21 +24,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once.
-
-    Documents without an id cannot be told apart from others and stay.
-    """
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"))
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    one = docs.join(kept, "doc_id", "left_semi").withColumn("first", first).filter("first = 1")
-    return one.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    """Keep the document with the smallest id of each group of near copies, once."""
+    return simhash.one_of_each_group(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, edited or not."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, edited or not.
+
+    Documents are told apart by id and text, so one without an id is searched
+    too, and one that shares its id with a dropped document stays.
+    """
+    own = F.xxhash64("doc_id", "text")
+    leaks = decontamination.find_leaks(docs.select(own.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    found = leaks.select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(found, own == F.col("leak"), "left_anti")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
