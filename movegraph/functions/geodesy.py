@@ -1,29 +1,16 @@
-"""Ellipsoidal (WGS-84) distances as Spark column expressions.
+"""Ellipsoidal (WGS-84) distances, vectorised over Arrow batches.
 
-Distances follow Vincenty's inverse solution on the WGS-84 ellipsoid. The
-iteration on the auxiliary longitude is written once, against a tiny math
-namespace, so that the very same formula runs on Spark ``Column`` objects
-(inside whole-stage code generation) and on NumPy arrays (for checks).
-
-Spark has no loop inside an expression, so the iteration runs a fixed number
-of times. :func:`with_geodesic_metres` makes each step one projection that
-carries a single value forward, which keeps the plan small and inside
-generated code; use it for one distance per row. :func:`geodesic_metres` is a
-self-contained column (the steps are folded with ``aggregate``) for use inside
-other expressions; it is interpreted, hence slower. Four steps reach
-sub-micrometre agreement for points up to a few thousand kilometres apart; the
-default of six, with a convergence check, covers any pair short of
-near-antipodal ones, where the method does not converge and the result is
-null.
+Distances follow Vincenty's inverse solution, iterated until every pair has
+settled. The iteration fails for points nearly opposite each other on the
+globe; for those the starting azimuth is found by bisection, as the longitude
+that a geodesic reaches grows with it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Any
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # WGS-84 ellipsoid: semi-major axis in metres and flattening.
@@ -31,251 +18,101 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-DEFAULT_STEPS = 6
-
-
-@dataclass(frozen=True)
-class _Ops:
-    """Math primitives for one backend (Spark columns or NumPy arrays)."""
-
-    sin: Any
-    cos: Any
-    sqrt: Any
-    atan2: Any
-    atan: Any
-    radians: Any
-    where: Any  # where(cond, a, b)
-    safe_div: Any  # a / b, 0 where b == 0
-    abs: Any
-
-
-def _np_safe_div(a, b):
-    a, b = np.broadcast_arrays(np.asarray(a, dtype=float), np.asarray(b, dtype=float))
-    out = np.zeros_like(a)
-    np.divide(a, b, out=out, where=b != 0)
-    return out
-
-
-NUMPY_OPS = _Ops(
-    sin=np.sin,
-    cos=np.cos,
-    sqrt=np.sqrt,
-    atan2=np.arctan2,
-    atan=np.arctan,
-    radians=np.radians,
-    where=np.where,
-    safe_div=_np_safe_div,
-    abs=np.abs,
-)
 
-SPARK_OPS = _Ops(
-    sin=F.sin,
-    cos=F.cos,
-    sqrt=F.sqrt,
-    atan2=F.atan2,
-    atan=F.atan,
-    radians=F.radians,
-    where=lambda c, a, b: F.when(c, a).otherwise(b),
-    safe_div=lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0)),
-    abs=F.abs,
-)
+def _divide(a, b):
+    """a / b, 0 where b is 0."""
+    a, b = np.broadcast_arrays(a, b)
+    return np.divide(a, b, out=np.zeros(a.shape), where=b != 0)
 
 
-def reduced_latitude(lat_deg, ops: _Ops = SPARK_OPS):
+def reduced_latitude(lat_deg):
     """(sin U, cos U) of the reduced latitude, without computing U itself."""
-    tan_u = (1 - WGS84_F) * ops.sin(ops.radians(lat_deg)) / ops.cos(ops.radians(lat_deg))
-    cos_u = 1 / ops.sqrt(1 + tan_u * tan_u)
+    lat = np.radians(np.asarray(lat_deg, dtype=float))
+    tan_u = (1 - WGS84_F) * np.sin(lat) / np.cos(lat)
+    cos_u = 1 / np.sqrt(1 + tan_u * tan_u)
     return tan_u * cos_u, cos_u
 
 
-def _terms(lam, L, su1, cu1, su2, cu2, ops: _Ops):
-    """The quantities of one Vincenty step that depend on the auxiliary longitude."""
-    sl, cl = ops.sin(lam), ops.cos(lam)
-    t1 = cu2 * sl
-    t2 = cu1 * su2 - su1 * cu2 * cl
-    sin_s = ops.sqrt(t1 * t1 + t2 * t2)
-    cos_s = su1 * su2 + cu1 * cu2 * cl
-    sigma = ops.atan2(sin_s, cos_s)
-    sin_a = ops.safe_div(cu1 * cu2 * sl, sin_s)
-    cos2_a = 1 - sin_a * sin_a
-    # On the equator cos^2(alpha) is 0 and the term below is defined as 0.
-    cos_2sm = cos_s - ops.safe_div(2 * su1 * su2, cos2_a)
-    return sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm
-
-
-def _step(lam, L, su1, cu1, su2, cu2, ops: _Ops):
-    sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm = _terms(lam, L, su1, cu1, su2, cu2, ops)
+def _longitude_excess(sigma, sin_s, cos_s, sin_a, cos2_a, cos_2sm):
+    """How much longer the arc is in longitude on the sphere than on the ellipsoid."""
     c = WGS84_F / 16 * cos2_a * (4 + WGS84_F * (4 - 3 * cos2_a))
-    return L + (1 - c) * WGS84_F * sin_a * (
-        sigma + c * sin_s * (cos_2sm + c * cos_s * (-1 + 2 * cos_2sm * cos_2sm))
-    )
+    return (1 - c) * WGS84_F * sin_a * (sigma + c * sin_s * (cos_2sm + c * cos_s * (-1 + 2 * cos_2sm * cos_2sm)))
 
 
-def _finish(lam, L, su1, cu1, su2, cu2, ops: _Ops):
-    sin_s, cos_s, sigma, _sin_a, cos2_a, cos_2sm = _terms(lam, L, su1, cu1, su2, cu2, ops)
+def _metres(sigma, sin_s, cos_s, cos2_a, cos_2sm):
+    """Length of an arc ``sigma`` of the auxiliary sphere."""
     u2 = cos2_a * (WGS84_A * WGS84_A - WGS84_B * WGS84_B) / (WGS84_B * WGS84_B)
     big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
     big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    d_sigma = big_b * sin_s * (
-        cos_2sm
-        + big_b
-        / 4
-        * (
-            cos_s * (-1 + 2 * cos_2sm * cos_2sm)
-            - big_b / 6 * cos_2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos_2sm * cos_2sm)
-        )
-    )
+    cubic = big_b / 6 * cos_2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos_2sm * cos_2sm)
+    d_sigma = big_b * sin_s * (cos_2sm + big_b / 4 * (cos_s * (-1 + 2 * cos_2sm * cos_2sm) - cubic))
     return WGS84_B * big_a * (sigma - d_sigma)
 
 
-def _wrapped_lon_diff(lon1, lon2, ops: _Ops):
-    """lon2 - lon1 in radians, wrapped into [-pi, pi]."""
-    d = ops.radians(lon2 - lon1)
-    return ops.atan2(ops.sin(d), ops.cos(d))
-
-
-def vincenty_numpy(lat1, lon1, lat2, lon2, steps: int = 20):
-    """Vincenty distance in metres on NumPy arrays (used to check the Spark form)."""
-    ops = NUMPY_OPS
-    su1, cu1 = reduced_latitude(np.asarray(lat1, dtype=float), ops)
-    su2, cu2 = reduced_latitude(np.asarray(lat2, dtype=float), ops)
-    L = _wrapped_lon_diff(np.asarray(lon1, dtype=float), np.asarray(lon2, dtype=float), ops)
-    lam = L
-    for _ in range(steps):
-        lam = _step(lam, L, su1, cu1, su2, cu2, ops)
-    return _finish(lam, L, su1, cu1, su2, cu2, ops)
-
-
-def vincenty_numpy_converged(lat1, lon1, lat2, lon2, max_steps: int = 60, tol: float = 1e-12):
-    """Vincenty distance on NumPy arrays (broadcasting), iterated until every
-    element has settled; NaN where it does not (near-antipodal points)."""
-    ops = NUMPY_OPS
-    su1, cu1 = reduced_latitude(np.asarray(lat1, dtype=float), ops)
-    su2, cu2 = reduced_latitude(np.asarray(lat2, dtype=float), ops)
-    L = _wrapped_lon_diff(np.asarray(lon1, dtype=float), np.asarray(lon2, dtype=float), ops)
-    su1, cu1, su2, cu2, L = np.broadcast_arrays(su1, cu1, su2, cu2, L)
-    lam = L
-    settled = np.zeros(L.shape, dtype=bool)
-    for _ in range(max_steps):
-        nxt = _step(lam, L, su1, cu1, su2, cu2, ops)
-        settled = np.abs(nxt - lam) < tol
-        lam = nxt
-        if settled.all():
-            break
-    d = _finish(lam, L, su1, cu1, su2, cu2, ops)
-    return np.where(settled, d, np.nan)
-
-
-def with_geodesic_metres(
-    df: DataFrame,
-    out: str,
-    lat1: str,
-    lon1: str,
-    lat2: str,
-    lon2: str,
-    steps: int = DEFAULT_STEPS,
-) -> DataFrame:
-    """Add column ``out``: the WGS-84 geodesic distance in metres between two
-    coordinate columns of the same row.
-
-    Each Vincenty iteration is one projection over a single carried value, so
-    the plan stays small and runs in generated code. Null when an input is
-    null or the iteration has not settled (near-antipodal points).
-    """
-    ops = SPARK_OPS
-    t = f"__geo_{out}_"
-    su1, cu1 = reduced_latitude(F.col(lat1).cast("double"), ops)
-    su2, cu2 = reduced_latitude(F.col(lat2).cast("double"), ops)
-    L = _wrapped_lon_diff(F.col(lon1).cast("double"), F.col(lon2).cast("double"), ops)
-    names = [f"{t}{x}" for x in ("su1", "cu1", "su2", "cu2", "L")]
-    df = df.withColumns(dict(zip(names, (su1, cu1, su2, cu2, L))))
-    su1, cu1, su2, cu2, L = (F.col(x) for x in names)
-    df = df.withColumn(f"{t}lam0", L)
-    for k in range(steps):
-        df = df.withColumn(f"{t}lam{k + 1}", _step(F.col(f"{t}lam{k}"), L, su1, cu1, su2, cu2, ops))
-        names.append(f"{t}lam{k}")
-    lam = F.col(f"{t}lam{steps}")
-    settled = F.abs(lam - F.col(f"{t}lam{steps - 1}")) < F.lit(1e-12)
-    df = df.withColumn(f"{t}out", F.when(settled, _finish(lam, L, su1, cu1, su2, cu2, ops)))
-    keep = [c for c in df.columns if not c.startswith(t) and c != out]
-    # The one-element explode is a Generate node: a later filter on the
-    # distance stays above it instead of being inlined, alias by alias, into
-    # the iteration chain (which would grow the predicate exponentially).
-    return df.select(*keep, F.explode(F.array(F.col(f"{t}out"))).alias(out))
-
-
-def geodesic_metres(
-    lat1: Column | str,
-    lon1: Column | str,
-    lat2: Column | str,
-    lon2: Column | str,
-    steps: int = DEFAULT_STEPS,
-) -> Column:
-    """WGS-84 geodesic distance in metres between two coordinates, as a Column.
-
-    Null when an input is null, and when the iteration has not settled (near
-    antipodal points, where the method is not defined).
-    """
-    ops = SPARK_OPS
-    lat1, lon1, lat2, lon2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lon1, lat2, lon2))
-    su1, cu1 = reduced_latitude(lat1, ops)
-    su2, cu2 = reduced_latitude(lat2, ops)
-    return geodesic_from_parts(su1, cu1, su2, cu2, _wrapped_lon_diff(lon1, lon2, ops), steps)
-
-
-def geodesic_from_parts(su1, cu1, su2, cu2, L, steps: int = DEFAULT_STEPS) -> Column:
-    """Vincenty distance from precomputed reduced-latitude sines/cosines and the
-    wrapped longitude difference ``L`` (radians).
-
-    Callers that compare one point with many others compute the sines and
-    cosines of the fixed point once and pass them here.
-    """
-    ops = SPARK_OPS
-    # The accumulator carries every input, so that each use inside the step is
-    # a field reference rather than a copy of the input's expression tree.
-    init = F.struct(
-        L.alias("L"),
-        su1.alias("su1"),
-        cu1.alias("cu1"),
-        su2.alias("su2"),
-        cu2.alias("cu2"),
-        L.alias("prev"),
-        L.alias("lam"),
-    )
-
-    def step(acc, _x):
-        return F.struct(
-            acc["L"].alias("L"),
-            acc["su1"].alias("su1"),
-            acc["cu1"].alias("cu1"),
-            acc["su2"].alias("su2"),
-            acc["cu2"].alias("cu2"),
-            acc["lam"].alias("prev"),
-            _step(acc["lam"], acc["L"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"], ops).alias("lam"),
-        )
-
-    def finish(acc):
-        settled = F.abs(acc["lam"] - acc["prev"]) < F.lit(1e-12)
-        metres = _finish(acc["lam"], acc["L"], acc["su1"], acc["cu1"], acc["su2"], acc["cu2"], ops)
-        return F.when(settled, metres)
-
-    return F.aggregate(F.array_repeat(F.lit(0), steps), init, step, finish)
-
-
-def truncated_metres(metres: Column) -> Column:
-    """Whole metres, truncated toward zero, as a bigint."""
-    return F.floor(metres).cast("bigint")
-
-
-__all__ = [
-    "WGS84_A",
-    "WGS84_B",
-    "WGS84_F",
-    "geodesic_metres",
-    "geodesic_from_parts",
-    "reduced_latitude",
-    "truncated_metres",
-    "vincenty_numpy",
-    "vincenty_numpy_converged",
-    "with_geodesic_metres",
-]
+def _arc(lam, su1, cu1, su2, cu2):
+    """The arc between two points whose longitudes differ by ``lam`` on the auxiliary sphere."""
+    sl, cl = np.sin(lam), np.cos(lam)
+    sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+    cos_s = su1 * su2 + cu1 * cu2 * cl
+    sin_a = _divide(cu1 * cu2 * sl, sin_s)
+    cos2_a = 1 - sin_a * sin_a
+    # On the equator cos^2(alpha) is 0 and the last term is defined as 0.
+    return np.arctan2(sin_s, cos_s), sin_s, cos_s, sin_a, cos2_a, cos_s - _divide(2 * su1 * su2, cos2_a)
+
+
+def _opposite_metres(su1, cu1, su2, cu2, L, halvings: int = 60):
+    """Distance of nearly opposite points, by bisection of the azimuth at the first."""
+    swap = np.abs(su1) < np.abs(su2)
+    su1, su2 = np.where(swap, su2, su1), np.where(swap, su1, su2)
+    cu1, cu2 = np.where(swap, cu2, cu1), np.where(swap, cu1, cu2)
+    # Mirrored so that the first point is the one farther from the equator, to its south.
+    su1, su2, L = np.minimum(-np.abs(su1), -1e-150), np.where(su1 > 0, -su2, su2), np.abs(L)
+    low, high = np.zeros(L.shape), np.full(L.shape, np.pi)
+    for _ in range(halvings):
+        azimuth = (low + high) / 2
+        sin_a, north1 = np.sin(azimuth) * cu1, np.cos(azimuth) * cu1
+        north2 = np.sqrt(np.maximum(north1 * north1 + cu2 * cu2 - cu1 * cu1, 0))
+        s1, s2 = np.arctan2(su1, north1), np.arctan2(su2, north2)
+        sigma, cos2_a, cos_2sm = s2 - s1, 1 - sin_a * sin_a, np.cos(s1 + s2)
+        lam = np.arctan2(sin_a * su2, north2) - np.arctan2(sin_a * su1, north1)
+        short = lam - _longitude_excess(sigma, np.sin(sigma), np.cos(sigma), sin_a, cos2_a, cos_2sm) < L
+        low, high = np.where(short, azimuth, low), np.where(short, high, azimuth)
+    return _metres(sigma, np.sin(sigma), np.cos(sigma), cos2_a, cos_2sm)
+
+
+def geodesic_metres(lat1, lon1, lat2, lon2, max_steps: int = 60, tol: float = 1e-12):
+    """Distance in metres between coordinates in degrees (broadcasting); NaN where one is not finite."""
+    with np.errstate(invalid="ignore"):
+        su1, cu1 = reduced_latitude(lat1)
+        su2, cu2 = reduced_latitude(lat2)
+        d = np.radians(np.asarray(lon2, dtype=float) - np.asarray(lon1, dtype=float))
+        parts = np.broadcast_arrays(su1, cu1, su2, cu2, np.arctan2(np.sin(d), np.cos(d)))
+        *points, L = parts
+        known = np.isfinite(sum(parts))
+        lam = L
+        for _ in range(max_steps):
+            sigma, sin_s, cos_s, sin_a, cos2_a, cos_2sm = _arc(lam, *points)
+            following = L + _longitude_excess(sigma, sin_s, cos_s, sin_a, cos2_a, cos_2sm)
+            settled = np.abs(following - lam) < tol
+            lam = following
+            if (settled | ~known).all():
+                break
+        sigma, sin_s, cos_s, _, cos2_a, cos_2sm = _arc(lam, *points)
+        metres = np.where(known, _metres(sigma, sin_s, cos_s, cos2_a, cos_2sm), np.nan)
+    opposite = known & (~settled | (np.abs(lam) > np.pi))
+    if opposite.any():
+        metres[opposite] = _opposite_metres(*(p[opposite] for p in parts))
+    return metres
+
+
+def with_geodesic_metres(df: DataFrame, out: str, lat1: str, lon1: str, lat2: str, lon2: str) -> DataFrame:
+    """Add column ``out``: the distance in metres between two coordinates of
+    the same row, null where one is null or not finite."""
+
+    @F.pandas_udf("double")
+    def metres(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
+        found = geodesic_metres(*(x.to_numpy(dtype=float, na_value=np.nan) for x in (a, b, c, d)))
+        return pd.Series(found, dtype="Float64").mask(np.isnan(found))
+
+    # So marked, Spark does not compute the distance again for a filter on it.
+    return df.withColumn(out, metres.asNondeterministic()(*[F.col(c).cast("double") for c in (lat1, lon1, lat2, lon2)]))

@@ -25,10 +25,7 @@ C. the whole column and the whole row: whatever the first two left uncertified.
 
 The kernel is vectorised NumPy inside an Arrow-batched pandas UDF, so Spark
 ships column batches, not rows, and snapping stays a projection: no shuffle, no
-driver round trip, and the work spreads over all partitions of the input. The
-same window search written as Spark column arithmetic needs a dozen unrolled
-Vincenty chains per row, which overflows generated-code limits and falls back
-to interpretation, many times slower.
+driver round trip, and the work spreads over all partitions of the input.
 """
 
 from __future__ import annotations
@@ -39,8 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ..functions.geodesy import vincenty_numpy_converged
-from .grid import Grid, point_label
+from ..functions.geodesy import geodesic_metres
+from .grid import Grid
 
 # Tiers of the window search: (rows on each side of the foot row, columns to
 # the left of c*). The last tier scans the whole grid column and row.
@@ -100,6 +97,8 @@ def nearest_points(lat: np.ndarray, lon: np.ndarray, grid: Grid) -> tuple[np.nda
         fr = (foot - grid.south) / grid.lat_step
         r1 = np.clip(np.round(np.nan_to_num(fr, nan=0.0)), 0, R - 1).astype(np.int64)
 
+    # Beyond a quarter of the globe the foot is the farthest row, not the nearest.
+    beyond = np.abs(_wrap_deg(lon_of(cstar) - np.where(ok, lon, 0.0))) >= 90
     pending = np.flatnonzero(ok)
     tiers = list(_TIERS) + [(R, C)]
     for half, width in tiers:
@@ -112,7 +111,7 @@ def nearest_points(lat: np.ndarray, lon: np.ndarray, grid: Grid) -> tuple[np.nda
         k = R if last else min(2 * half + 1, R)
         a = np.zeros(pending.size, dtype=np.int64) if last else np.clip(r1[pending] - half, 0, R - k)
         rows = a[:, None] + np.arange(k)[None, :]
-        d = vincenty_numpy_converged(p_lat, p_lon, lat_of(rows), lon_of(c0)[:, None])
+        d = geodesic_metres(p_lat, p_lon, lat_of(rows), lon_of(c0)[:, None])
         d = np.where(np.isfinite(d), d, np.inf)
         fl = np.floor(d)
         fmin = fl.min(axis=1)
@@ -120,13 +119,14 @@ def nearest_points(lat: np.ndarray, lon: np.ndarray, grid: Grid) -> tuple[np.nda
         r_ans = a + np.argmax(fl == fmin[:, None], axis=1)
         cert = np.isfinite(fmin)
         if not last:
+            cert &= ~beyond[pending]
             cert &= (a == 0) | (fl[:, 0] > fmin)
             cert &= (a + k - 1 == R - 1) | (d[:, -1] > dmin)
         w = c0.max() if last else width
         if C > 1 and w > 0:
             cols = c0[:, None] - np.arange(1, w + 1)[None, :]
             valid = cols >= 0
-            dc = vincenty_numpy_converged(p_lat, p_lon, lat_of(r_ans)[:, None], lon_of(np.maximum(cols, 0)))
+            dc = geodesic_metres(p_lat, p_lon, lat_of(r_ans)[:, None], lon_of(np.maximum(cols, 0)))
             dc = np.where(valid & np.isfinite(dc), dc, np.inf)
             flc = np.floor(dc)
             tie = valid & (flc == fmin[:, None])
@@ -151,8 +151,8 @@ def _snap_udf(grid: Grid):
     def snap(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
         pid, m = nearest_points(lat.to_numpy(dtype=float, na_value=np.nan), lon.to_numpy(dtype=float, na_value=np.nan), grid)
         return pd.DataFrame(
-            {"point_id": pd.array(np.where(np.isnan(pid), None, pid), dtype="Int64"),
-             "metres": pd.array(np.where(np.isnan(m), None, m), dtype="Int64")}
+            {"point_id": pd.arrays.IntegerArray(np.nan_to_num(pid).astype(np.int64), np.isnan(pid)),
+             "metres": pd.arrays.IntegerArray(np.nan_to_num(m).astype(np.int64), np.isnan(m))}
         )
 
     return snap
@@ -179,7 +179,3 @@ def snap_to_grid(
     tmp = f"__snap_{point_id}"
     out = df.withColumn(tmp, snap_column(grid, lat, lon))
     return out.withColumns({point_id: F.col(f"{tmp}.point_id"), metres: F.col(f"{tmp}.metres")}).drop(tmp)
-
-
-def with_point_label(df: DataFrame, point_id: str = "point_id", label: str = "point") -> DataFrame:
-    return df.withColumn(label, point_label(F.col(point_id)))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from movegraph.functions.geodesy import vincenty_numpy_converged, with_geodesic_metres
+from movegraph.functions.geodesy import geodesic_metres, with_geodesic_metres
 from movegraph.plans import edges as E
 from movegraph.plans.ingest import dedup_pings
 
@@ -20,8 +20,8 @@ lon = st.floats(min_value=-179, max_value=179, allow_nan=False)
 @settings(max_examples=200, deadline=None)
 @given(lat, lon, lat, lon)
 def test_geodesic_is_symmetric(a, b, c, d):
-    x = vincenty_numpy_converged(a, b, c, d)
-    y = vincenty_numpy_converged(c, d, a, b)
+    x = geodesic_metres(a, b, c, d)
+    y = geodesic_metres(c, d, a, b)
     if np.isfinite(x) and np.isfinite(y):
         assert abs(x - y) <= 1e-6 * max(1.0, x)
 
@@ -36,7 +36,7 @@ def test_spark_geodesic_equals_numpy(spark):
     pdf.loc[:99, "c"] = pdf.a[:100] + rng.normal(0, 0.01, 100)
     pdf.loc[:99, "d"] = pdf.b[:100] + rng.normal(0, 0.01, 100)
     got = with_geodesic_metres(spark.createDataFrame(pdf), "m", "a", "b", "c", "d").toPandas()["m"].to_numpy()
-    want = vincenty_numpy_converged(pdf.a, pdf.b, pdf.c, pdf.d)
+    want = geodesic_metres(pdf.a, pdf.b, pdf.c, pdf.d)
     both = np.isfinite(got) & np.isfinite(want)
     assert both[:100].all()
     assert np.allclose(got[both], want[both], rtol=0, atol=1e-6)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from movegraph.functions.geodesy import vincenty_numpy, vincenty_numpy_converged
+from movegraph.functions.geodesy import geodesic_metres
 from movegraph.operators.grid import CITY_GRID, Grid
 from movegraph.operators.snap import nearest_points, snap_to_grid
 
@@ -18,7 +18,7 @@ def brute(lat, lon, grid):
     lo = np.tile(grid.west + c * grid.lon_step, grid.rows)
     out = []
     for a, b in zip(lat, lon):
-        d = vincenty_numpy_converged(np.full(la.shape, a), np.full(lo.shape, b), la, lo)
+        d = geodesic_metres(np.full(la.shape, a), np.full(lo.shape, b), la, lo)
         fl = np.floor(np.where(np.isfinite(d), d, np.inf))
         m = fl.min()
         out.append((int(np.argmax(fl == m)), int(m)))
@@ -96,7 +96,7 @@ def test_spark_snap_matches_kernel_and_brute_force(spark, tiny):
     ],
 )
 def test_grid_step_distances(a, b, metres):
-    assert abs(vincenty_numpy(a[0], a[1], b[0], b[1]) - metres) < 5e-4
+    assert abs(geodesic_metres(a[0], a[1], b[0], b[1]) - metres) < 5e-4
 
 
 def test_published_geodesic_line():
@@ -104,5 +104,18 @@ def test_published_geodesic_line():
     def dms(d, m, s):
         return d + m / 60 + s / 3600
 
-    d = vincenty_numpy(-dms(37, 57, 3.72030), dms(144, 25, 29.52440), -dms(37, 39, 10.15610), dms(143, 55, 35.38390))
+    d = geodesic_metres(-dms(37, 57, 3.72030), dms(144, 25, 29.52440), -dms(37, 39, 10.15610), dms(143, 55, 35.38390))
     assert abs(d - 54972.271) < 1e-3
+
+
+def test_nearly_opposite_points():
+    # Published distances between points on and near the equator.
+    assert abs(geodesic_metres(0, 0, 0.5, 179.5) - 19936288.579) < 1e-3
+    assert abs(geodesic_metres(0, 0, 0.5, 179.7) - 19944127.421) < 1e-3
+
+
+def test_pings_on_the_other_side_of_the_globe_snap():
+    lat = np.array([-35.72, -35.7, -36.1, -35.0, 10.0])
+    lon = np.array([-128.6, -128.7, -128.2, -129.3, -100.0])
+    point, metres = nearest_points(lat, lon, CITY_GRID)
+    assert list(zip(point, metres)) == brute(lat, lon, CITY_GRID)
