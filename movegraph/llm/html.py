@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped to one line per block element, without menus, adverts and
-the like. A line weighs as much as its text, links counting only inside a
-marked article. The weights are summed over sliding windows of lines: the text
+the like. A line weighs as much as its text without links; inside a marked
+article links count too, and every line weighs enough to stay. The weights are summed over sliding windows of lines: the text
 begins where the sums surge and ends where they dive back to nothing.
 """
 
@@ -60,18 +60,17 @@ def boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(page: str) -> list[Line]:
-    """One line per block of text outside boilerplate; where a page marks its article, only from there."""
+    """One line per block of text outside boilerplate."""
     lines: list[Line] = []
     open_tags: list[tuple[str, bool]] = []  # with whether the element is boilerplate
     parts: list[str] = []
     linked = dropped = articles = 0
-    has_article = re.search(r"<(?:article|main)\b", page, re.IGNORECASE) is not None
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not dropped and bool(articles) == has_article:
-            lines.append(Line(text, len(text) if articles else max(0, len(text) - linked)))
+        if text and not dropped:
+            lines.append(Line(text, len(text) + SURGE if articles else max(0, len(text) - linked)))
         parts.clear()
         linked = 0
 

@@ -21,6 +21,8 @@ LONG = "A sentence that is long enough to weigh something on any page that it st
         ("<article><p>unclosed <b>bold <p>next &lt;tag&gt; &eacute;</p>", "unclosed bold next <tag> é"),
         ("<article><p title='a > b'>x<!-- <p>no</p> -->y</p></article>", "xy"),
         ("<nav><a>only</a></nav>", ""),
+        (f"<script>'<article>'</script><!-- <main> --><div><p>{LONG}</p></div>", LONG.strip()),
+        (f"<div><p>{LONG}</p></div><article><p>A reader's view</p></article>", f"{LONG}A reader's view"),
     ],
 )
 def test_main_text(page, text):
