@@ -2,7 +2,8 @@
 
 Markup is stripped to one line per block element, without menus, adverts and
 the like. A line weighs as much as its text without links; inside a marked
-article links count too, and every line weighs enough to stay. The weights are summed over sliding windows of lines: the text
+article links count too, and every line weighs enough to stay. Elements named
+like surroundings lose their weight, unless they hold most of the page. The weights are summed over sliding windows of lines: the text
 begins where the sums surge and ends where they dive back to nothing.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,31 +48,64 @@ SURGE = 80
 class Line:
     text: str
     weight: int
+    article: int = 0  # where the innermost article around it begins
+    named: tuple[int, ...] = ()  # elements around it that are named like surroundings, by where they begin
 
 
 def boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
         return True
+    return tag not in ("html", "body", "article", "main") and HIDDEN.search(attributes) is not None
+
+
+def named_boilerplate(tag: str, attributes: str) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    if HIDDEN.search(attributes):
-        return True
     names = " ".join("".join(m) for m in NAMES.findall(attributes))
     return any(w in BOILERPLATE_NAMES for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
 
 
+def without_surroundings(lines: list[Line]) -> list[Line]:
+    """Leave out what stands in elements named like surroundings.
+
+    A name does not count on an element that outweighs all text outside such
+    elements: it is a wrapper. Where an article is among that text, only an
+    element with an article of its own can be one.
+    """
+    kept = [x for x in lines if not x.named]
+    rest = [x for x in lines if x.named]
+    while rest:
+        has_article = any(x.article for x in kept)
+        with_article = {x.named[0] for x in rest if x.article > x.named[0]}
+        held: Counter[int] = Counter()
+        for x in rest:
+            if not has_article or x.named[0] in with_article:
+                held[x.named[0]] += x.weight
+        wrapper, weight = held.most_common(1)[0] if held else (0, 0)
+        if weight <= sum(x.weight for x in kept):
+            break
+        for x in rest:
+            if x.named[0] == wrapper:
+                x.named = x.named[1:]
+        kept = [x for x in lines if not x.named]
+        rest = [x for x in rest if x.named]
+    return kept
+
+
 def page_lines(page: str) -> list[Line]:
     """One line per block of text outside boilerplate."""
     lines: list[Line] = []
-    open_tags: list[tuple[str, bool]] = []  # with whether the element is boilerplate
+    open_tags: list[tuple[str, bool, bool]] = []  # with whether the element is boilerplate, and whether named so
+    named: tuple[int, ...] = ()
     parts: list[str] = []
-    linked = dropped = articles = 0
+    articles: list[int] = []
+    linked = dropped = 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not dropped:
-            lines.append(Line(text, len(text) + SURGE if articles else max(0, len(text) - linked)))
+            lines.append(Line(text, len(text) + SURGE if articles else max(0, len(text) - linked), articles[-1] if articles else 0, named))
         parts.clear()
         linked = 0
 
@@ -79,7 +114,7 @@ def page_lines(page: str) -> list[Line]:
         text = page[at : m.start()]
         if text:
             parts.append(text)
-            if any(t == "a" for t, _ in open_tags):
+            if any(t == "a" for t, _, _ in open_tags):
                 linked += len(text)
         at = m.end()
         tag = (m["tag"] or "").lower()
@@ -95,20 +130,26 @@ def page_lines(page: str) -> list[Line]:
         if not m["close"]:
             if m["attributes"].endswith("/") and tag in INLINE:
                 continue
-            drop = boilerplate(tag, m["attributes"], articles > 0)
-            open_tags.append((tag, drop))
+            drop = boilerplate(tag, m["attributes"], bool(articles))
+            by_name = not drop and named_boilerplate(tag, m["attributes"])
+            open_tags.append((tag, drop, by_name))
+            if by_name:
+                named += (at,)
             dropped += drop
-            articles += tag in ("article", "main")
-        elif any(t == tag for t, _ in open_tags):
+            if tag in ("article", "main"):
+                articles.append(at)
+        elif any(t == tag for t, _, _ in open_tags):
             while True:
-                last, drop = open_tags.pop()
+                last, drop, by_name = open_tags.pop()
+                named = named[:-1] if by_name else named
                 dropped -= drop
-                articles -= last in ("article", "main")
+                if last in ("article", "main"):
+                    articles.pop()
                 if last == tag:
                     break
     parts.append(page[at:])
     end_line()
-    return lines
+    return without_surroundings(lines)
 
 
 def main_lines(lines: list[Line], window: int = WINDOW, surge: int = SURGE) -> Iterator[str]:

@@ -21,6 +21,9 @@ LONG = "A sentence that is long enough to weigh something on any page that it st
         ("<article><p>unclosed <b>bold <p>next &lt;tag&gt; &eacute;</p>", "unclosed bold next <tag> é"),
         ("<article><p title='a > b'>x<!-- <p>no</p> -->y</p></article>", "xy"),
         ("<nav><a>only</a></nav>", ""),
+        (f"<div class='content-sidebar-wrap'><article><p>{LONG}</p></article><div class='sidebar'>Buy</div></div>{FOOT}", LONG.strip()),
+        (f"<div>Intro</div><div class='has-sidebar'><div id='page-widget'><p>{LONG}</p></div><div class='share'>Share this</div></div>", f"Intro {LONG.strip()}"),
+        (f"<article>Teaser</article><div class='has-sidebar'><article><p>{LONG}</p></article></div>", f"Teaser {LONG.strip()}"),
         (f"<script>'<article>'</script><!-- <main> --><div><p>{LONG}</p></div>", LONG.strip()),
         (f"<div><p>{LONG}</p></div><article><p>A reader's view</p></article>", f"{LONG}A reader's view"),
     ],
