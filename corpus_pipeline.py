@@ -17,8 +17,13 @@ SHARDS = 16
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all; fill in the language where none is given."""
+    """Drop documents in no language at all; fill in the language where none is given.
+
+    Where no document tells a language, those with letters stay without one.
+    """
     model = language.learn_languages(docs.filter(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found", language.identify(docs, model)["lang"]).filter(F.col("found") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
 

@@ -1,5 +1,6 @@
 import os
 
+from corpus_pipeline import known_language
 from movegraph.llm.language import identify, learn_languages
 from movegraph.llm.queries import document_languages
 
@@ -23,3 +24,8 @@ def test_unseen_words_nulls_and_texts_without_letters(spark):
     assert found[3]["score"] == 0
     nothing = learn_languages(labelled.limit(0))
     assert docs.select(identify(docs, nothing)["lang"]).distinct().collect() == [("und",)]
+
+
+def test_an_unlabelled_corpus_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "жук", None), (3, None, None), (4, "12 + 3", None), (5, "", None)], "doc_id long, text string, lang string")
+    assert sorted(known_language(spark, docs, "").collect()) == [(1, "some text", None), (2, "жук", None)]
