@@ -1,8 +1,7 @@
-"""Benchmark decontamination by rare seeds and local alignment.
+"""Benchmark decontamination by seeds and local alignment.
 
-Word n-grams of the test items are looked up in the corpus. In every window of
-neighbouring n-grams of an item the one that is rarest in the corpus is a
-seed. Passages that share a seed with an item are aligned with it word by word
+Word n-grams of the test items are looked up in the corpus. Every one that
+occurs there is a seed: an edited copy may have kept only a few. Passages that share a seed with an item are aligned with it word by word
 (Smith-Waterman), which also scores edited copies.
 """
 
@@ -12,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from movegraph.llm.storage import stored
 from movegraph.llm.words import gram_hashes, normalized
 
 FILTER_BITS = 24
-SEED_WINDOW = 2
 MISMATCH, GAP = 0.25, 0.5
 
 
@@ -102,15 +100,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, similarity: flo
     )
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "passages")
     hits = found.select("row", F.explode(F.arrays_zip("grams", "places")).alias("hit")).select("row", F.col("hit.grams").alias("gram"), F.col("hit.places").alias("place"))
-    frequency = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("frequency"))
-    window = Window.partitionBy("item_id").orderBy("at").rangeBetween(0, SEED_WINDOW - 1)
-    seeds = (
-        grams.join(frequency, "gram")  # n-grams that the corpus lacks can seed nothing
-        .withColumn("rarest", F.min(F.struct("frequency", "gram", "at")).over(window))
-        .select("item_id", "words", F.col("rarest.gram").alias("gram"), F.col("rarest.at").alias("at"))
-        .distinct()
-    )
-    pairs = hits.join(seeds, "gram").groupBy("row", "item_id").agg(
+    pairs = hits.join(grams.select("item_id", "words", "gram", "at"), "gram").groupBy("row", "item_id").agg(
         F.min(F.col("place") - F.col("at")).alias("first"), F.max(F.col("place") - F.col("at") + F.col("words")).alias("last")
     )
 

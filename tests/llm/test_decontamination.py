@@ -40,3 +40,11 @@ def test_finds_copies_and_edited_copies_only(spark):
     spans = sorted((r["doc_id"], r["item_id"], r["first_word"], r["end_word"]) for r in found)
     assert spans == [(1, 0, 300, 340), (2, 1, 0, 39), (5, 3, 0, 40), (5, 3, 540, 580)]
     assert find_leaks(spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_finds_an_edited_copy_beside_a_whole_one(spark):
+    item = "ab cd ef gh ij kl mn op qr st uv wx yz ba dc".split()
+    edited = [*item[:5], "new", *item[6:11], "new", *item[12:]]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited))], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in found) == [1, 2]
