@@ -1,7 +1,8 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections.
 
 Leaves are hashes of paragraphs, a long paragraph being cut after its
-sentences. A section ends after a leaf whose hash has three zero bits, so an
+sentences and a long sentence after short words, so that the cuts move with
+the text. A section ends after a leaf whose hash has three zero bits, so an
 insertion changes the sections it touches and no later one. The root hashes
 the sections. Equal roots mean equal texts; where roots differ, the sections
 and leaves that differ show where the texts were edited.
@@ -13,12 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF_END = r"(?<=\n)|(?<=[.!?] )"
+LONG_LEAF = 100
+# From a long leaf: up to a short word, else to the last word that ends in reach, else what is left.
+PIECE = rf"(?s).{{{LONG_LEAF},256}}?(?<=\s\S{{1,3}}\s)|.{{{LONG_LEAF},256}}(?<=\s)|.{{1,256}}"
 LEAST_WIDTH, MOST_RANGES = 512, 65_536
 
 
 def leaves(text: Column) -> Column:
     """Hashes of the text's paragraphs, in order; null counts as empty."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), LEAF_END), lambda piece: F.xxhash64(piece))
+    whole = F.split(F.coalesce(text, F.lit("")), LEAF_END)
+    cut = F.transform(whole, lambda x: F.when(F.char_length(x) > LONG_LEAF, F.regexp_extract_all(x, F.lit(PIECE), F.lit(0))).otherwise(F.array(x)))
+    return F.transform(F.flatten(cut), lambda piece: F.xxhash64(piece))
 
 
 def sections(leaf: Column) -> Column:

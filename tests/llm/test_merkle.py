@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
@@ -42,3 +43,13 @@ def test_next_row_over_nulls_repeats_and_no_rows(spark):
     assert len(found) == 5
     after = {r["text"]: r["next"]["text"] for r in found if r["doc_id"] != 1}
     assert after["c"] == "n" and after["n"] in "ab"
+
+
+def test_long_texts_without_sentences_share_what_is_equal(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(1000)]
+    text, same = " ".join(words), "word " * 300
+    rows = [(text, "put before " + text), (text, text[: len(text) // 2] + same), (same, same[:700] + text), ("x" * 3000, "x" * 1500 + text), (text, text[:-1] + "!")]
+    trees = merkle.with_tree(merkle.with_tree(spark.createDataFrame(rows, ["a", "b"]), "a", "a_"), "b", "b_")
+    near = [r[0] for r in trees.select(merkle.likeness(F.col("a_root"), F.col("a_leaves"), F.col("b_root"), F.col("b_leaves"))).collect()]
+    assert near[0] > 0.8 and near[1] > 0.3 and min(near) > 0 and near[4] < 1
