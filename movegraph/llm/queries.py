@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from movegraph.llm import decontamination, html, language, merkle, mixing, passages, repeats, sharding, simhash
+from movegraph.llm import decontamination, html, language, licences, merkle, mixing, passages, repeats, sharding, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +98,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = sharding.assign_shards(docs, "doc_id", 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document, with their labels and places."""
+    found = licences.find_licences(table(spark, data_dir, "documents"))
+    names = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    at = F.col("phrases.word")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(at).alias("first_word"),
+        F.array_max(at).alias("last_word"),
+        names(F.col("phrases.label")).alias("base_labels"),
+        names(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.score"), F.lit(0.0))).alias("score"),
+    )
