@@ -31,6 +31,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
+def week_start(ts: Column) -> Column:
+    """Date of the Monday on or before the time, in UTC."""
+    return F.date_sub(utc_date(ts), F.pmod(weekday_sunday_first(ts) - F.lit(2), F.lit(7)))
+
+
 def week_hour_bucket(ts: Column) -> Column:
     """``<weekday>_<hour>`` with Sunday = 1 and the hour unpadded, in UTC; null
     for a null time. Recurs weekly, so at most 168 values."""

@@ -21,7 +21,7 @@ The scan here works in two levels instead:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,22 +42,29 @@ def number_runs(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_expr: Column,
+    slice_expr: Column | str,
     value: str,
     run_no: str = "run_no",
+    breaks: Callable[[Column, Column], Column] = lambda before, now: before != now,
 ) -> DataFrame:
     """Add ``run_no``: the 1-based number of the maximal run of equal ``value``
     that each row belongs to, along ``order`` within ``keys``.
 
-    ``slice_expr`` must be non-decreasing along ``order`` within a key.
-    ``value`` must not be null.
+    ``breaks`` may give another rule for where a run ends, from the values of
+    two neighbouring rows. ``slice_expr`` must be non-decreasing along ``order``
+    within a key; where it names a column, the rows already lie together by
+    ``keys`` and that column, and are not shuffled again. ``value`` must not be
+    null.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
-    s = "__slice"
-    # One explicit shuffle by (key, slice): the windows need exactly this
-    # partitioning, and both branches below (rows and slice summary) read it.
-    d = df.withColumn(s, slice_expr).repartition(*keys, s)
+    if isinstance(slice_expr, str):
+        s, d = slice_expr, df
+    else:
+        s = "__slice"
+        # One explicit shuffle by (key, slice): the windows need exactly this
+        # partitioning, and both branches below (rows and slice summary) read it.
+        d = df.withColumn(s, slice_expr).repartition(*keys, s)
     w = Window.partitionBy(*keys, s).orderBy(*order_cols)
     d = d.withColumns(
         {
@@ -66,7 +73,7 @@ def number_runs(
         }
     )
     # A run starts inside the slice where the value changes from the row before.
-    d = d.withColumn("__start", ((F.col("__pos") > 1) & (F.col(value) != F.col("__prev"))).cast("int"))
+    d = d.withColumn("__start", ((F.col("__pos") > 1) & breaks(F.col("__prev"), F.col(value))).cast("int"))
     d = d.withColumn(
         "__local",
         F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -81,7 +88,7 @@ def number_runs(
     summary = summary.withColumn("__before", F.lag("__last").over(ws))
     summary = summary.withColumn(
         "__opens",
-        (F.col("__before").isNull() | (F.col("__first") != F.col("__before"))).cast("long"),
+        (F.col("__before").isNull() | breaks(F.col("__before"), F.col("__first"))).cast("long"),
     )
     summary = summary.withColumn(
         "__offset",

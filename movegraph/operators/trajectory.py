@@ -24,7 +24,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import utc_date, week_hour_bucket, weekday_bucket
+from ..functions.timefmt import utc_date, week_hour_bucket, week_start, weekday_bucket
 from ..sources.tables import valid_pings
 from .grid import CITY_GRID, Grid, point_label
 from .sequence import number_runs, number_slice, time_slice
@@ -32,6 +32,7 @@ from ..session import new_run_dir
 from .snap import snap_to_grid
 
 BUCKET = "dayOfWeek_Hour"
+MINUTE = "minute"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class TrajectoryOptions:
     order: ``"time"`` sorts by (ts, seq); ``"arrival"`` by seq alone.
     tiebreak: columns that order pings of equal time (``("seq",)`` by default).
     per_date: also split trajectories by UTC calendar date.
+    per_week: also split trajectories by UTC calendar week (``week_start``, a Monday).
     hour_in_bucket: ``False`` gives ``"<weekday>_0"`` buckets (times read as dates).
     float32: round coordinates to 32-bit floats before snapping.
     slice_seconds / seq_span: slice widths of the two-level scan.
@@ -50,6 +52,7 @@ class TrajectoryOptions:
     order: str = "time"
     tiebreak: tuple[str, ...] = ("seq",)
     per_date: bool = False
+    per_week: bool = False
     hour_in_bucket: bool = True
     float32: bool = False
     slice_seconds: int = 60
@@ -60,7 +63,7 @@ class TrajectoryOptions:
 
     @property
     def keys(self) -> list[str]:
-        return ["driver_id", "date", BUCKET] if self.per_date else ["driver_id", BUCKET]
+        return ["driver_id", *["date"] * self.per_date, *["week_start"] * self.per_week, BUCKET]
 
     @property
     def order_cols(self) -> list[str]:
@@ -85,9 +88,16 @@ def snapped_pings(pings: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFr
         p = p.withColumns({"lat": F.col("lat").cast("float").cast("double"), "lon": F.col("lon").cast("float").cast("double")})
     bucket = week_hour_bucket(F.col("ts")) if opts.hour_in_bucket else weekday_bucket(F.col("ts"))
     p = p.withColumn(BUCKET, bucket)
+    return snap_to_grid(with_calendar_keys(p, opts), opts.grid)
+
+
+def with_calendar_keys(p: DataFrame, opts: TrajectoryOptions) -> DataFrame:
+    """Add the date or week by which trajectories are split as well."""
     if opts.per_date:
         p = p.withColumn("date", utc_date(F.col("ts")))
-    return snap_to_grid(p, opts.grid)
+    if opts.per_week:
+        p = p.withColumn("week_start", week_start(F.col("ts")))
+    return p
 
 
 def number_stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataFrame:
@@ -97,6 +107,9 @@ def number_stays(snapped: DataFrame, opts: TrajectoryOptions = DEFAULT) -> DataF
     # Only the columns the scan reads: its two branches (per-row windows and
     # the slice summary) then share one shuffle and one snapping pass.
     cols = list(dict.fromkeys([*opts.keys, *opts.order_cols, "point_id"]))
+    if MINUTE in snapped.columns and (opts.keys, opts.order) == (DEFAULT.keys, "time"):
+        slice_expr = MINUTE  # a stored table lies in buckets of these keys and minutes
+        cols.append(MINUTE)
     return number_runs(snapped.select(*cols), opts.keys, opts.order_cols, slice_expr, "point_id", "stay_no")
 
 
@@ -149,22 +162,19 @@ def weighted_moves(moves_df: DataFrame, dwell_df: DataFrame, opts: TrajectoryOpt
     return moves_df.join(w, on=[*opts.keys, "p1_id"], how="inner")
 
 
-def with_labels(df: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
-    """Add ``POINT_<n>`` label columns: pairs of (id column, label column)."""
-    return df.withColumns({label: point_label(F.col(pid)) for pid, label in pairs})
-
-
 class MoveGraph:
     """The derived tables of one ping table under one set of options.
 
     Each property builds a lazy plan; nothing runs until an action.
     """
 
-    def __init__(self, pings: DataFrame, opts: TrajectoryOptions = DEFAULT, materialize: bool = False):
+    def __init__(
+        self, pings: DataFrame, opts: TrajectoryOptions = DEFAULT, materialize: bool = False, snapped: DataFrame | None = None
+    ):
         self.opts = opts
         self.pings = pings
         self.materialize = materialize
-        self._snapped: DataFrame | None = None
+        self._snapped = snapped
 
     @property
     def snapped(self) -> DataFrame:

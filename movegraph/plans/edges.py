@@ -12,16 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import edge_key
-from ..operators.grid import point_label
-from ..operators.trajectory import BUCKET, DEFAULT, MoveGraph, TrajectoryOptions, dwell
+from ..operators.grid import CITY_GRID, point_label
+from ..operators.trajectory import BUCKET, DEFAULT, MoveGraph, TrajectoryOptions, dwell, with_calendar_keys
 from ..sources.tables import read_pings
+from .stored import stored_snapped_pings
 
 # Seconds between two pings of a phone, nominally.
 PING_SECONDS = 5
 
 
 def move_graph(spark: SparkSession, data_dir: str, opts: TrajectoryOptions = DEFAULT) -> MoveGraph:
-    return MoveGraph(read_pings(spark, data_dir), opts)
+    """The move graph of the ping table, from its stored snapped pings where there are any."""
+    snapped = None
+    if opts.grid == CITY_GRID and opts.hour_in_bucket and not opts.float32:
+        snapped = stored_snapped_pings(spark, data_dir)
+    if snapped is not None:
+        snapped = with_calendar_keys(snapped, opts)
+    return MoveGraph(read_pings(spark, data_dir), opts, snapped=snapped)
 
 
 def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +191,26 @@ def edge_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edge_time_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean seconds per move in each bucket and calendar week, beside the mean
+    over all weeks. Trajectories are split by week, so no move joins two."""
+    m = move_graph(spark, data_dir, DEFAULT.with_(per_week=True)).moves()
+    weeks = m.groupBy(BUCKET, "week_start", "p1_id", "p2_id").agg(
+        F.count(F.lit(1)).alias("moves"), (F.sum("run") * PING_SECONDS).alias("seconds")
+    )
+    # One row per move and week: as many as the calendar has, whatever the traffic.
+    move = Window.partitionBy(BUCKET, "p1_id", "p2_id")
+    return weeks.select(
+        BUCKET,
+        "week_start",
+        point_label(F.col("p1_id")).alias("p1"),
+        point_label(F.col("p2_id")).alias("p2"),
+        "moves",
+        (F.col("seconds") / F.col("moves")).alias("mean_s"),
+        (F.sum("seconds").over(move) / F.sum("moves").over(move)).alias("all_weeks_s"),
+    )
+
+
 def top_edges_per_bucket(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` moves used by the most drivers in each bucket (then most moves,
     then p1 and p2 as text)."""

@@ -17,7 +17,7 @@ from ..sources.csv_lines import typed_lines
 from ..sources.messages import decoded_records, distinct_records, with_valid_time
 from ..sources.replay import replay_messages
 from ..streaming.jobs import edge_message_rows, message_edges_of_pings
-from ..sources.tables import read_pings, read_table, usable_position, valid_pings
+from ..sources.tables import read_pings, read_table, valid_pings
 
 # Ping checks, in the order they apply.
 QUARANTINE_REASONS = ("null_driver", "null_time", "null_position", "not_a_number", "out_of_range")
@@ -261,17 +261,6 @@ def segment_speeds(spark: SparkSession, data_dir: str, slice_seconds: int = 60)
     )
 
 
-def week_hour_bucket_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = read_pings(spark, data_dir)
-    return p.select("seq", week_hour_bucket(F.col("ts")).alias("dayOfWeek_Hour"))
-
-
-def usable_messages(messages: DataFrame) -> DataFrame:
-    """Decoded records whose four fields decode within range, as pings."""
-    r = decoded_records(messages).where(F.col("outcome") == "ok")
-    return r.where(usable_position(F.col("lat"), F.col("lon")))
-
-
 def ping_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pings as input messages (seq, key, value), to replay the stream
     job; :func:`movegraph.sources.replay.publish` writes them per driver."""
