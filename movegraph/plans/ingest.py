@@ -13,7 +13,8 @@ from ..functions.geodesy import with_geodesic_metres
 from ..functions.timefmt import utc_hour, week_hour_bucket
 from ..operators.sequence import number_slice, time_slice, with_max_before, with_previous
 from ..operators.trajectory import DEFAULT, MoveGraph
-from ..sources.csv_lines import typed_lines
+from ..session import path_exists
+from ..sources.csv_lines import read_csv_files, typed_lines
 from ..sources.messages import decoded_records, distinct_records, with_valid_time
 from ..sources.replay import replay_messages
 from ..streaming.jobs import edge_message_rows, message_edges_of_pings
@@ -131,13 +132,13 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_csv_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded CSV lines as typed pings; fields that do not parse are null."""
-    t = typed_lines(read_table(spark, data_dir, "ping_lines"))
+    t = typed_lines(uploaded_lines(spark, data_dir))
     return t.select("file", "line", "driver_id", "lat", "lon", "ts")
 
 
 def csv_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file and outcome: lines and the first and last line number."""
-    t = typed_lines(read_table(spark, data_dir, "ping_lines"))
+    t = typed_lines(uploaded_lines(spark, data_dir))
     return t.groupBy("file", "outcome").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("line").alias("first_line"),
@@ -145,19 +146,23 @@ def csv_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_pings(lines: DataFrame) -> DataFrame:
-    """Usable CSV lines as pings (driver_id, lat, lon, ts, file, line)."""
-    return typed_lines(lines).where(F.col("outcome") == "ok").drop("outcome")
+def uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the CSV files under ``uploads``, or where there is no such
+    folder the table ``ping_lines`` of lines read before."""
+    if path_exists(spark, f"{data_dir.rstrip('/')}/uploads"):
+        return read_csv_files(spark, f"{data_dir.rstrip('/')}/uploads/*/*.csv")
+    return read_table(spark, data_dir, "ping_lines")
 
 
-def move_graph_from_lines(lines: DataFrame) -> MoveGraph:
-    """The move graph of uploaded CSV lines, ordered by time, file and line."""
-    return MoveGraph(csv_pings(lines), DEFAULT.with_(tiebreak=("file", "line")))
+def move_graph_from_lines(typed: DataFrame) -> MoveGraph:
+    """The move graph of typed CSV lines, ordered by time, file and line."""
+    return MoveGraph(typed.where(F.col("outcome") == "ok"), DEFAULT.with_(tiebreak=("file", "line")))
 
 
 def move_graph_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted edge list of the uploaded CSV files."""
-    return move_graph_from_lines(read_table(spark, data_dir, "ping_lines")).edges()
+    """The weighted edge list of the uploaded CSV files. Lines that fail a check
+    take no part; :func:`~movegraph.plans.writers.write_upload_edges` keeps them."""
+    return move_graph_from_lines(typed_lines(uploaded_lines(spark, data_dir))).edges()
 
 
 def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .edges import weighted_edges
-from .ingest import move_graph_batch, ping_dedup, ping_quarantine
+from .ingest import move_graph_from_lines, ping_dedup, ping_quarantine, uploaded_lines
 from .models import trip_duration_model
 from .trips import trip_log_clean
+from ..sources.csv_lines import distinct_lines, typed_lines
 from ..sources.tables import read_pings
 
 
@@ -37,11 +38,18 @@ def write_clean_trips(spark: SparkSession, data_dir: str, out: str) -> None:
     write(trip_log_clean(spark, data_dir), out)
 
 
-def write_edge_table(spark: SparkSession, data_dir: str, out: str, from_csv: bool = False) -> None:
-    """The weighted edge list, partitioned by bucket; from the uploaded CSV
-    lines with ``from_csv``."""
-    e = move_graph_batch(spark, data_dir) if from_csv else weighted_edges(spark, data_dir)
-    write(e, out, ["dayOfWeek_Hour"])
+def write_edge_table(spark: SparkSession, data_dir: str, out: str) -> None:
+    """The weighted edge list, partitioned by bucket."""
+    write(weighted_edges(spark, data_dir), out, ["dayOfWeek_Hour"])
+
+
+def write_upload_edges(spark: SparkSession, data_dir: str, edges_out: str, rejected_out: str) -> None:
+    """The edge list of the uploaded CSV files, and the lines that failed a check with their reason."""
+    lines = uploaded_lines(spark, data_dir)
+    typed = typed_lines(lines)
+    write(move_graph_from_lines(typed).edges(), edges_out, ["dayOfWeek_Hour"])
+    failed = typed.where(F.col("outcome") != "ok").select("file", "line", F.col("outcome").alias("reason"))
+    write(distinct_lines(lines).join(failed, ["file", "line"]), rejected_out)
 
 
 def write_duration_predictions(spark: SparkSession, data_dir: str, model_out: str, predictions_out: str) -> None:

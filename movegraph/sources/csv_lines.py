@@ -7,7 +7,7 @@ fields null. Lines read twice share ``(file, line)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import plain_decimal
@@ -22,17 +22,23 @@ OUTCOMES = ("header", "empty_field", "bad_number", "bad_time", "out_of_range", "
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV ping files as text, in the line-table shape.
 
-    Each uploaded file is one bounded batch and is read whole, which gives exact
-    line numbers (the header is line 1); many files spread over many tasks.
-    Fields are parsed with Spark's CSV parser, all as text, empty as null.
+    Large files are read in splits by several tasks. A line's number (the header
+    is line 1) is its place in the split plus the lines of the file's splits
+    before it, which are counted first. Fields are parsed with Spark's CSV
+    parser, all as text, empty as null.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value"
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        F.regexp_replace("value", "\r$", "").alias("text"),
     )
-    rows = raw.select("file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "text"))
-    rows = rows.where((F.col("pos") > 0) & (F.col("text") != ""))
-    parsed = F.from_csv(F.col("text"), "driverId string, lat string, long string, time string")
-    out = rows.select("file", (F.col("pos") + 1).cast("bigint").alias("line"), parsed.alias("f"))
+    splits = lines.groupBy("file", "split").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")
+    splits = splits.select("file", "split", (F.col("first") - before - 1).alias("zero"))
+    numbered = lines.join(splits, ["file", "split"]).withColumn("line", F.col("id") - F.col("zero"))
+    parsed = F.from_csv(F.col("text"), ", ".join(f"{c} string" for c in FIELDS))
+    out = numbered.where((F.col("line") > 1) & (F.col("text") != "")).select("file", "line", parsed.alias("f"))
     return out.select("file", "line", *[F.col(f"f.{c}").alias(c) for c in FIELDS])
 
 

@@ -24,3 +24,18 @@ def test_read_csv_files_numbers_lines(spark, tmp_path):
     ]
     outcomes = sorted((r.line, r.outcome) for r in typed_lines(read_csv_files(spark, str(tmp_path))).collect() if r.file.endswith("a.csv"))
     assert outcomes == [(2, "ok"), (3, "empty_field"), (4, "header"), (5, "ok")]
+
+
+def test_large_file_is_read_in_splits_with_exact_line_numbers(spark, tmp_path):
+    # Made-up upload whose latitudes are the line numbers.
+    (tmp_path / "big.csv").write_text("driverId,lat,long,time\r\n" + "".join(f"7,{i},51.3,\r\n" for i in range(2, 5_000)) + "\n8,5001,1,")
+    (tmp_path / "small.csv").write_text("driverId,lat,long,time\n7,2,51.3,")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_csv_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 5_000 and all(r.line == int(r.lat) for r in rows)

@@ -6,9 +6,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from movegraph.plans import ingest
+from movegraph.plans import ingest, streams
 from movegraph.streaming import jobs
 from movegraph.streaming.sources import MESSAGE_SCHEMA, PING_SCHEMA, StreamSource
+from movegraph.streaming.tables import ShardedTable
 from pyspark.sql import functions as F
 
 from .conftest import assert_same_rows
@@ -123,7 +124,7 @@ def test_general_pipeline_keeps_input_keys(spark, tiny, message_feed, tmp_path):
 
     for r in got[:50]:
         v = json.loads(r.value)
-        assert set(v) <= {"driver_id", "lat", "lon"}
+        assert set(v) == {"driver_id", "lat", "lon"}
         assert r.key is None or json.loads(r.key)["driverId"] is not None
 
 
@@ -220,3 +221,43 @@ def test_general_pipeline_with_a_schema_keeps_running_until_stopped(spark, tiny,
         query.stop()
     rows = spark.read.parquet(f"{out}/messages").collect()
     assert rows and all(set(json.loads(r.value)) == {"driverId", "lat"} for r in rows)
+
+
+def test_tables_change_in_place_and_survive_a_replay(spark, tmp_path):
+    table = ShardedTable(spark, str(tmp_path / "t"), "name string, n bigint")
+    add = lambda rows: rows.groupBy("name", "shard").agg(F.sum("n").alias("n"))
+    for epoch in range(12):
+        names = ["steady", f"name{epoch % 3}"]
+        new = spark.createDataFrame([(name, 1, len(name) % 7) for name in names], "name string, n bigint, shard int")
+        table.merge(new, epoch, add)
+        if epoch % 4 == 3:
+            table.merge(new, epoch, add)  # the same micro-batch once more
+    want = {"steady": 12, "name0": 4, "name1": 4, "name2": 4}
+    again = ShardedTable(spark, str(tmp_path / "t"), "name string, n bigint")
+    assert {r.name: r.n for r in again.read().collect()} == want
+    files = [f for _, _, files in os.walk(tmp_path) for f in files if f.endswith(".parquet")]
+    assert len(files) < 12  # two shards, two versions each at most, and their lists
+
+
+def test_restart_loses_no_edges_and_the_audit_would_notice(spark, tiny):
+    audit = streams.stream_restart_audit(spark, tiny).collect()
+    assert audit and all((r.unbroken, r.lost, r.extra) == (r.resumed, 0, 0) for r in audit)
+    columns = "driverId string, dayOfWeek_Hour string, p1 string, p2 string, edge int"
+    rows = [("a", "1_0", "P1", "P2", 1), ("a", "1_0", "P1", "P2", 1), ("a", "1_0", "P2", "P1", 3), ("b", "1_0", "P1", "P2", 1)]
+    whole, damaged = spark.createDataFrame(rows, columns), spark.createDataFrame([*rows[1:3], ("a", "1_0", "P2", "P1", 4)], columns)
+    assert sorted(map(tuple, streams.compare_edges(whole, damaged).collect())) == [("a", "1_0", 3, 3, 1, 1), ("b", "1_0", 1, 0, 1, 0)]
+
+
+def test_app_diagnostics(spark, tiny):
+    want = {}
+    for r in pq.read_table(os.path.join(tiny, "ping_messages.parquet")).to_pylist():
+        try:
+            v = json.loads(r["value"] or b"", strict=False)
+        except ValueError:
+            continue
+        if isinstance(v, dict) and (v.get("speed") is not None or v.get("note") is not None):
+            kept = {k: str(v[k]) if k == "driverId" else v[k] for k in ("driverId", "speed", "note") if v.get(k) is not None}
+            want[r["partition"], r["offset"]] = (r["key"] and r["key"].decode(), kept)
+    found = streams.app_diagnostics_stream(spark, tiny).collect()
+    assert len(found) == len(want) > 0
+    assert {(r.partition, r.offset): (r.key, json.loads(r.value)) for r in found} == want

@@ -45,3 +45,17 @@ def test_quarantine_tables_split_every_ping(spark, data_root, tmp_path):
     assert ok.count() + bad.count() == total
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert ok.where(F.col("driver_id").isNull() | F.col("ts").isNull()).count() == 0
+
+
+def test_edges_and_rejected_lines_of_uploaded_files(spark, tmp_path):
+    # Made-up uploads: two usable lines at different points, three that fail.
+    day = tmp_path / "data" / "uploads" / "2024-03-05"
+    day.mkdir(parents=True)
+    lines = ["driverId,lat,long,time", "7,35.69,51.30,2024-03-05 10:00:00", "7,abc,51.30,2024-03-05 10:00:05", "driverId,lat,long,time"]
+    (day / "a.csv").write_text("\n".join([*lines, "7,35.70,51.30,2024-03-05 10:00:10", "7,,51.30,2024-03-05 10:00:15"]))
+    writers.write_upload_edges(spark, str(tmp_path / "data"), str(tmp_path / "edges"), str(tmp_path / "rejected"))
+    edges = spark.read.parquet(str(tmp_path / "edges")).collect()
+    assert [(r.driverId, r.dayOfWeek_Hour, r.edge) for r in edges] == [("7", "3_10", 1)]
+    rejected = spark.read.parquet(str(tmp_path / "rejected")).collect()
+    assert sorted((r.line, r.lat, r.reason) for r in rejected if r.lat) == [(3, "abc", "bad_number"), (4, "lat", "header")]
+    assert len(rejected) == 3
