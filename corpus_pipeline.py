@@ -20,12 +20,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents in no language at all; fill in the language where none is given.
 
     Where no document tells a language, those with letters stay without one.
+    Repeated rows are judged each for itself; an empty table stays empty.
     """
     model = language.learn_languages(docs.filter(~held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found", language.identify(docs, model)["lang"]).filter(F.col("found") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
+    found = docs.withColumn("__found", language.identify(docs, model)["lang"]).filter(F.col("__found") != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "__found")).select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,13 +47,17 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights."""
+    """Repeat or leave out documents so that the sources meet their weights.
+
+    Rows that repeat others count as documents of their own; an empty table
+    stays empty.
+    """
     mixed = mixing.mix_sources(docs).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents out to shards of equal row counts."""
+    """Deal the documents out to shards of equal row counts, repeated rows like others."""
     return sharding.assign_shards(docs, "doc_id", SHARDS)
 
 

@@ -3,8 +3,10 @@
 Markup is stripped to one line per block element, without menus, adverts and
 the like. A line weighs as much as its text without links; inside a marked
 article links count too, and every line weighs enough to stay. Elements named
-like surroundings lose their weight, unless they hold most of the page. The weights are summed over sliding windows of lines: the text
-begins where the sums surge and ends where they dive back to nothing.
+like surroundings lose their weight, unless they hold most of the page. The
+weights are summed over sliding windows of lines: the text begins where the
+sums surge and ends where they dive back to nothing. What the windows reach
+over at either end, such as links, a menu's words or a copyright line, is cut.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Quotes count only where a value begins; elsewhere they are ordinary characters.
+ATTRIBUTES = r"(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^<>])*+"
 # Comments, elements whose content is no text, and single tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|textarea|select|svg|iframe|title|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?P<raw>script|style|template|noscript|textarea|select|svg|iframe|title|object)\b{ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>{ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -32,6 +36,19 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that HTML lets authors leave open, with the tags whose start ends them.
+BLOCKS = "div ul ol dl table form pre blockquote h1 h2 h3 h4 h5 h6 section article aside header footer nav main p"
+LEFT_OPEN = {
+    "head": frozenset(f"body {BLOCKS}".split()),
+    "p": frozenset(f"{BLOCKS} hr".split()),
+    "li": frozenset(["li"]),
+    "dt": frozenset("dt dd".split()),
+    "dd": frozenset("dt dd".split()),
+    "td": frozenset("td th tr tbody tfoot".split()),
+    "th": frozenset("td th tr tbody tfoot".split()),
+    "tr": frozenset("tr tbody tfoot".split()),
+}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu head".split())
 # Words in class, id or role that mark what surrounds an article.
 BOILERPLATE_NAMES = frozenset(
@@ -40,6 +57,13 @@ BOILERPLATE_NAMES = frozenset(
     "pagination popup promo promotion related replies reply respond search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Lines that stand around an article on pages that mark neither.
+SURROUNDING = re.compile(
+    r"\W*(?:©|\(c\)\s|copyright\b).{0,100}|.{0,60}\ball rights reserved\W*"
+    r"|\W*(?:home|menu|search|log ?in|sign (?:in|up)|register|about(?: us)?|contact(?: us)?|imprint|privacy(?: policy)?"
+    r"|terms(?: of (?:use|service))?|site ?map|subscribe|share|skip to content|back to top|next|previous)\W*",
+    re.IGNORECASE | re.DOTALL,
+)
 WINDOW = 3
 SURGE = 80
 
@@ -49,6 +73,8 @@ class Line:
     text: str
     weight: int
     article: int = 0  # where the innermost article around it begins
+    reply: bool = False  # whether that article stands in another one, as comments do
+    heading: bool = False
     named: tuple[int, ...] = ()  # elements around it that are named like surroundings, by where they begin
 
 
@@ -92,23 +118,55 @@ def without_surroundings(lines: list[Line]) -> list[Line]:
     return kept
 
 
+def without_replies(lines: list[Line]) -> list[Line]:
+    """Leave out comments and teasers that are marked as articles beside a longer text."""
+    size = lambda some: sum(len(x.text) for x in some)
+    replies = [x for x in lines if x.reply]
+    if replies and size(x for x in lines if x.article and not x.reply) > max(size(x for x in replies if x.article == r.article) for r in replies):
+        lines = [x for x in lines if not x.reply]
+    marked = [x for x in lines if x.article]
+    plain = sum(x.weight for x in lines if not x.article)
+    return [x for x in lines if not x.article] if marked and plain > size(marked) else lines
+
+
 def page_lines(page: str) -> list[Line]:
     """One line per block of text outside boilerplate."""
     lines: list[Line] = []
     open_tags: list[tuple[str, bool, bool]] = []  # with whether the element is boilerplate, and whether named so
     named: tuple[int, ...] = ()
     parts: list[str] = []
-    articles: list[int] = []
+    articles: list[tuple[int, bool]] = []  # where they begin, and whether in another one
     linked = dropped = 0
+    heading = False
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not dropped:
-            lines.append(Line(text, len(text) + SURGE if articles else max(0, len(text) - linked), articles[-1] if articles else 0, named))
+            weight = len(text) + SURGE if articles else max(0, len(text) - linked)
+            lines.append(Line(text, weight, *(articles[-1] if articles else (0, False)), heading, named))
         parts.clear()
         linked = 0
 
+    def close(until: str) -> None:
+        nonlocal named, dropped
+        last = ""
+        while last != until:
+            last, drop, by_name = open_tags.pop()
+            named = named[:-1] if by_name else named
+            dropped -= drop
+            if last in ("article", "main"):
+                articles.pop()
+
+    def close_left_open(tag: str) -> None:
+        """End what the start of ``tag`` ends, up to the next element that needs an end of its own."""
+        for last, _, _ in reversed(open_tags):
+            if tag in LEFT_OPEN.get(last, ()):
+                close(last)
+                return close_left_open(tag)
+            if last not in INLINE and last not in LEFT_OPEN:
+                return None
+
     at = 0
     for m in MARKUP.finditer(page):
         text = page[at : m.start()]
@@ -130,6 +188,9 @@ def page_lines(page: str) -> list[Line]:
         if not m["close"]:
             if m["attributes"].endswith("/") and tag in INLINE:
                 continue
+            if tag not in INLINE:
+                close_left_open(tag)
+                heading = tag in HEADINGS
             drop = boilerplate(tag, m["attributes"], bool(articles))
             by_name = not drop and named_boilerplate(tag, m["attributes"])
             open_tags.append((tag, drop, by_name))
@@ -137,19 +198,13 @@ def page_lines(page: str) -> list[Line]:
                 named += (at,)
             dropped += drop
             if tag in ("article", "main"):
-                articles.append(at)
+                articles.append((at, tag == "article" and any(t == tag for t, _, _ in open_tags[:-1])))
         elif any(t == tag for t, _, _ in open_tags):
-            while True:
-                last, drop, by_name = open_tags.pop()
-                named = named[:-1] if by_name else named
-                dropped -= drop
-                if last in ("article", "main"):
-                    articles.pop()
-                if last == tag:
-                    break
+            close(tag)
+            heading = heading and tag in INLINE
     parts.append(page[at:])
     end_line()
-    return without_surroundings(lines)
+    return without_replies(without_surroundings(lines))
 
 
 def main_lines(lines: list[Line], window: int = WINDOW, surge: int = SURGE) -> Iterator[str]:
@@ -168,9 +223,19 @@ def main_lines(lines: list[Line], window: int = WINDOW, surge: int = SURGE) -> I
         elif not total and start is not None:
             stretches.append((start, i))
             start = None
+    def around(x: Line, marked: bool) -> bool:
+        """Whether a line at the end of a stretch belongs to what surrounds the text."""
+        beside = marked and not x.heading and x.weight < surge
+        return not x.article and (not x.weight or beside or SURROUNDING.fullmatch(x.text) is not None)
+
     heaviest = max(stretches, key=lambda s: sum(weights[s[0] : s[1]]), default=None)
     for low, high in stretches:
         if (low, high) == heaviest or max(sums[low:high]) >= surge:
+            marked = any(x.article for x in lines[low:high])
+            while low < high and around(lines[low], marked):
+                low += 1
+            while low < high and around(lines[high - 1], marked):
+                high -= 1
             yield from (x.text for x in lines[low:high])
 
 

@@ -24,7 +24,8 @@ RESULT = "lang string, score double"
 
 
 def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall(text.lower()) if text else []
+    """Words in lower case; number signs such as ½ or Ⅷ alone are none."""
+    return [w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -35,33 +36,40 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies by language, a row for each known word or n-gram."""
+    """Log frequencies of words (kind 0) and of n-grams of each size, by language.
+
+    ``unseen`` holds what a term that a language lacks scores there, by kind;
+    each term keeps only how much more it scores in the languages that have it.
+    """
 
     languages: tuple[str, ...]
-    words: dict[str, int]
-    grams: dict[str, int]
-    word_logs: np.ndarray
-    gram_logs: np.ndarray
+    terms: tuple[dict[str, int], ...]  # by kind, with each term's row
+    unseen: np.ndarray
+    starts: np.ndarray  # where a row's languages begin
+    langs: np.ndarray
+    more: np.ndarray
 
     def scores(self, words: np.ndarray) -> np.ndarray:
         """A row of log frequencies for each word: its own, or the mean over its longest known n-grams."""
-        known = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
-        found = self.word_logs[known] if len(self.word_logs) else np.zeros((len(words), len(self.languages)))
         rows: list[int] = []
-        sizes: list[int] = []
-        unseen = np.flatnonzero(known < 0)
-        for word in words[unseen]:
-            before = len(rows)
+        sizes, kinds = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            if word in self.terms[0]:
+                rows.append(self.terms[0][word])
+                sizes[i] = 1
+                continue
             for size in range(LONGEST_GRAM, 0, -1):
-                rows += [self.grams[g] for g in grams(word, size) if g in self.grams]
-                if len(rows) > before:
+                known = [self.terms[size][g] for g in grams(word, size) if g in self.terms[size]]
+                if known:
+                    rows += known
+                    sizes[i], kinds[i] = len(known), size
                     break
-            sizes.append(len(rows) - before)
-        of = np.repeat(np.arange(len(unseen)), sizes)
-        for i in range(len(self.languages)):
-            total = np.bincount(of, self.gram_logs[rows, i], len(unseen)) if rows else 0.0
-            found[unseen, i] = total / np.maximum(sizes, 1)
-        return found
+        found = np.where(sizes[:, None] > 0, self.unseen[kinds], 0.0)
+        row, of = np.array(rows, np.int64), np.repeat(np.arange(len(words)), sizes)
+        counts = self.starts[row + 1] - self.starts[row]
+        at = np.arange(counts.sum()) + np.repeat(self.starts[row] - np.cumsum(counts) + counts, counts)
+        cell = np.repeat(of, counts) * len(self.languages) + self.langs[at]
+        return found + np.bincount(cell, self.more[at] / np.repeat(sizes[of], counts), found.size).reshape(found.shape)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The language of each text and its posterior."""
@@ -107,24 +115,14 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(found, columns=["lang", "kind", "term", "n"])
 
 
-def _table(terms: pd.DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """Smoothed log frequencies, each n-gram size being a distribution of its own."""
-    index: dict[str, int] = {}
-    parts = []
-    for _, group in terms.groupby("kind"):
-        wide = group.pivot(index="term", columns="lang", values="n").reindex(columns=languages).fillna(0)
-        counts = wide.to_numpy() + 0.5
-        parts.append(np.log(counts / counts.sum(axis=0)))
-        index.update(zip(wide.index, range(len(index), len(index) + len(wide))))
-    return index, np.concatenate(parts) if parts else np.zeros((0, len(languages)))
-
-
-def learn_languages(labelled: DataFrame, sample: int = 2_000, vocabulary: int = 30_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, sample: int = 2_000, vocabulary: int = 30_000, most_terms: int = 3_000_000) -> LanguageModel:
     """Learn from rows of ``text, lang``; rows without either are left out.
 
     About ``sample`` whole texts of each language are drawn by a hash of the
     text, and the ``vocabulary`` most frequent words, and n-grams of each size,
-    of each language are kept. Both bound the model whatever the input.
+    of each language are kept; fewer where all languages together would exceed
+    ``most_terms``. These bound the model whatever the input. Repeated rows
+    count each time. An empty table gives a model without languages.
     """
     rows = labelled.filter("lang is not null and text is not null").select("text", "lang")
     sizes = labelled.filter("lang is not null").groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
@@ -137,12 +135,22 @@ def learn_languages(labelled: DataFrame, sample: int = 2_000, vocabulary: int =
         .groupBy("lang", "kind", "term")
         .agg(F.sum("n").alias("n"))
     )
+    each = min(vocabulary, most_terms // (LONGEST_GRAM + 1) // max(1, sizes.count()))
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "term")
-    kept = terms.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= vocabulary).drop("place").toPandas()
-    languages = sorted(kept["lang"].unique())
-    words, word_logs = _table(kept[kept["kind"] == 0], languages)
-    parts, gram_logs = _table(kept[kept["kind"] > 0], languages)
-    return LanguageModel(tuple(languages), words, parts, word_logs, gram_logs)
+    kept = terms.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= each).drop("place").toPandas()
+    lang, languages = pd.factorize(kept["lang"], sort=True)
+    kind, n = kept["kind"].to_numpy(), kept["n"].to_numpy()
+    # Half a count for every term that a language lacks.
+    distinct = kept.drop_duplicates(["kind", "term"]).groupby("kind").size().reindex(range(LONGEST_GRAM + 1), fill_value=0)
+    total = np.bincount(kind * len(languages) + lang, n, (LONGEST_GRAM + 1) * len(languages)).reshape(LONGEST_GRAM + 1, -1)
+    row, names = pd.factorize(kept["kind"].astype(str) + kept["term"].astype(str))
+    index: tuple[dict[str, int], ...] = tuple({} for _ in range(LONGEST_GRAM + 1))
+    for i, name in enumerate(names):
+        index[int(name[0])][name[1:]] = i
+    order = np.argsort(row, kind="stable")
+    starts = np.searchsorted(row[order], np.arange(len(names) + 1))
+    unseen = np.log(0.5 / np.maximum(total + 0.5 * distinct.to_numpy()[:, None], 0.5))
+    return LanguageModel(tuple(languages), index, unseen, starts, lang[order], np.log(2 * n[order] + 1))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> Column:

@@ -17,7 +17,7 @@ LEAF_END = r"(?<=\n)|(?<=[.!?] )"
 LONG_LEAF = 100
 # From a long leaf: up to a short word, else to the last word that ends in reach, else what is left.
 PIECE = rf"(?s).{{{LONG_LEAF},256}}?(?<=\s\S{{1,3}}\s)|.{{{LONG_LEAF},256}}(?<=\s)|.{{1,256}}"
-LEAST_WIDTH, MOST_RANGES = 512, 65_536
+RANGE, MOST_RANGES = 512, 16_384  # rows in a range of ids, and ranges
 
 
 def leaves(text: Column) -> Column:
@@ -68,39 +68,49 @@ def with_tree(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFram
     )
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def range_number(key: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are not above the key, by halving."""
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+    known = F.from_json(F.lit(str(bounds)), "array<bigint>")  # one constant, however many there are
+    higher = lambda at, step: F.when(F.coalesce(F.get(known, at + step - 1) <= key, F.lit(False)), at + step).otherwise(at)
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), higher)
+
+
+def with_next(docs: DataFrame, key: str, columns: list[str], content: Column | None = None) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the row that follows by ``key``; the first follows the last.
 
-    Rows are dealt out by ranges of the key (at most 65,536 ranges), and the
-    first row of each range also goes to the range before it, so each row
-    travels once. Null keys come last. Rows that repeat a key are ordered by a
-    hash of ``columns``.
+    Rows are dealt out by ranges of the key that hold about as many rows each,
+    however the keys are spread, and the first row of each range also goes to
+    the range before it, so each row travels once. Null keys come last. Rows
+    that repeat a key are ordered by ``content``, a hash that tells them apart
+    (by default of ``columns``).
     """
-    low, high = docs.agg(F.min(key), F.max(key)).first()
-    low, high = low or 0, high or 0
-    width = max(LEAST_WIDTH, -(-(high - low + 1) // MOST_RANGES))
-    part = F.coalesce(F.floor((F.col(key) - F.lit(low)) / F.lit(width)), F.lit(MOST_RANGES + 1)).cast("long")
-    content = F.xxhash64(*columns)
-    ranges = docs.select(part.alias("range"), F.struct(F.col(key), content.alias("content")).alias("at"))
-    firsts = ranges.groupBy("range").agg(F.min("at").alias("at"))
+    shares = docs.agg(F.count(key)).first()[0] // RANGE
+    ranges = min(shares, MOST_RANGES - 1)
+    cuts = [i / (ranges + 1) for i in range(1, ranges + 1)]
+    bounds = docs.agg(F.percentile_approx(key, cuts, 4 * MOST_RANGES)).first()[0] if cuts else []
+    part = F.when(F.col(key).isNull(), MOST_RANGES).otherwise(range_number(F.col(key), bounds))
+    rows = docs.withColumns({"__range": part, "__content": F.xxhash64(*columns) if content is None else content})
+    firsts = rows.groupBy("__range").agg(F.min(F.struct(F.col(key), "__content")).alias("at"))
     # One row per range: a proven bound for the single task and the broadcast.
-    in_order = Window.orderBy("range")
+    in_order = Window.orderBy("__range")
     firsts = firsts.select(
-        F.coalesce(F.lag("range").over(in_order), F.max("range").over(Window.partitionBy())).alias("before"),
-        F.col("range").alias("first_range"),
-        F.col("at.content").alias("first_content"),
-        F.col(f"at.{key}").alias("first_key"),
+        F.coalesce(F.lag("__range").over(in_order), F.max("__range").over(Window.partitionBy())).alias("__before"),
+        F.col("__range").alias("__first_range"),
+        F.col("at.__content").alias("__first_content"),
+        F.col(f"at.{key}").alias("__first_key"),
+    )
+    match = (
+        (F.col("__range") == F.col("__first_range"))
+        & (F.col("__content") == F.col("__first_content"))
+        & F.col(key).eqNullSafe(F.col("__first_key"))
     )
-    rows = docs.withColumn("range", part).withColumn("content", content)
-    match = (F.col("range") == F.col("first_range")) & (F.col("content") == F.col("first_content")) & F.col(key).eqNullSafe(F.col("first_key"))
+    once, twice = F.array(F.lit(False)), F.array(F.lit(False), F.lit(True))
     placed = (
         rows.join(F.broadcast(firsts), match, "left")
-        .withColumn("guest", F.explode(F.when(F.col("before").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
-        .withColumn("range", F.when(F.col("guest"), F.col("before")).otherwise(F.col("range")))
-    )
-    order = Window.partitionBy("range").orderBy("guest", F.col(key).asc_nulls_last(), "content")
-    return (
-        placed.withColumn("next", F.lead(F.struct(*columns)).over(order))
-        .filter(~F.col("guest"))
-        .drop("range", "content", "guest", "before", "first_range", "first_content", "first_key")
+        .withColumn("__guest", F.explode(F.when(F.col("__before").isNull(), once).otherwise(twice)))
+        .withColumn("__range", F.when(F.col("__guest"), F.col("__before")).otherwise(F.col("__range")))
     )
+    order = Window.partitionBy("__range").orderBy("__guest", F.col(key).asc_nulls_last(), "__content")
+    following = placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).filter(~F.col("__guest"))
+    return following.drop(*(c for c in following.columns if c.startswith("__")))

@@ -49,7 +49,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     own second half, to show how the fingerprint follows an edit.
     """
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    tree = merkle.with_next(merkle.with_tree(docs), "doc_id", ["text", "leaves", "root"])
+    tree = merkle.with_next(merkle.with_tree(docs), "doc_id", ["text", "leaves", "root"], F.xxhash64("text"))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = tree.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next.text", F.lit(1), half)))
     both = merkle.with_tree(edited, "edited", "edited_")

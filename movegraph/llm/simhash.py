@@ -186,6 +186,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Dat
     prints = docs.select("doc_id", name.alias("name"), content.alias("content"), simhash(F.col("text"), shingle).alias("fingerprint"))
     first = _grouped(stored(prints, "simhash"), least, radius).groupBy("root").agg(F.min("first").alias("first"))
     # Equal rows merge before the shuffle, so many copies of one do not meet in a task.
-    rows = docs.select(name.alias("name"), content.alias("content"), F.struct("*").alias("row"))
-    distinct = rows.groupBy("name", "content").agg(F.min("row").alias("row"))
+    others = F.to_json(F.struct(F.lit(0), *(c for c in docs.columns if c != "text")))  # orders rows of any column types
+    rows = docs.select(name.alias("name"), content.alias("content"), F.struct("*").alias("row"), others.alias("others"))
+    distinct = rows.groupBy("name", "content").agg(F.min_by("row", "others").alias("row"))
     return distinct.join(first.select("first.name", "first.content"), ["name", "content"], "left_semi").select("row.*")

@@ -25,13 +25,26 @@ LONG = "A sentence that is long enough to weigh something on any page that it st
         (f"<div>Intro</div><div class='has-sidebar'><div id='page-widget'><p>{LONG}</p></div><div class='share'>Share this</div></div>", f"Intro {LONG.strip()}"),
         (f"<article>Teaser</article><div class='has-sidebar'><article><p>{LONG}</p></article></div>", f"Teaser {LONG.strip()}"),
         (f"<script>'<article>'</script><!-- <main> --><div><p>{LONG}</p></div>", LONG.strip()),
-        (f"<div><p>{LONG}</p></div><article><p>A reader's view</p></article>", f"{LONG}A reader's view"),
+        (f"<div><p>{LONG}</p></div><article><p>A reader's view</p></article>", LONG.strip()),
+        (f"<article><p>{LONG}</p><article><p>A reader's view</p></article></article>", LONG.strip()),
+        (f"<html><head><title>x</title><meta charset=utf-8><body><p>{LONG}</p>", LONG.strip()),
+        (f"<head><link rel=icon href=x><div><p>{LONG}</div>", LONG.strip()),
+        (f"<ul><li hidden>no<li>{LONG}<li>yes <b>too</b></ul>", f"{LONG}yes too"),
+        (f"<p hidden>no<p>{LONG}<table><tr><td hidden>no<td>cell</table>", f"{LONG}cell"),
+        (f"<p title=it's>{LONG}</p><p id='a' title = \"it's > that\">end", f"{LONG}end"),
+        (f"<div><a href=a>Start</a></div><div><a href=b>All news</a></div><div>Home</div><div><p>{LONG}</p></div><p>Copyright 2024 Example</p>", LONG.strip()),
+        (f"<div>Offers</div><h1>Title</h1><article><p>{LONG}</p></article><p>Copyright 2024</p><p>Our team</p>", f"Title {LONG.strip()}"),
     ],
 )
 def test_main_text(page, text):
     assert extract(page) == text
 
 
+def test_unfinished_tags_take_no_time():
+    assert extract("<p " + "a='b' " * 20_000) == ""
+    assert len(extract("<li>item " * 20_000)) == 99_999
+
+
 def test_long_articles_are_whole():
     body = "".join(f"<p>Paragraph {i}.</p>" for i in range(5000))
     assert extract(f"{MENU}<article>{body}</article>{FOOT}") == " ".join(f"Paragraph {i}." for i in range(5000))

@@ -45,6 +45,14 @@ def test_next_row_over_nulls_repeats_and_no_rows(spark):
     assert after["c"] == "n" and after["n"] in "ab"
 
 
+def test_next_row_of_hashed_ids_and_far_outliers(spark):
+    rng = random.Random(9)
+    ids = sorted({-(2**63), 2**63 - 1, 2**62, *range(3_000), *(rng.randrange(-(2**63), 2**63) for _ in range(3_000))})
+    rows = spark.createDataFrame([(i, str(i), "x") for i in rng.sample(ids, len(ids))], "doc_id long, text string, before string")
+    found = {r["doc_id"]: int(r["next"]["text"]) for r in merkle.with_next(rows, "doc_id", ["text"]).collect()}
+    assert found == dict(zip(ids, ids[1:] + ids[:1])) and "before" in merkle.with_next(rows, "doc_id", ["text"]).columns
+
+
 def test_long_texts_without_sentences_share_what_is_equal(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(1000)]
