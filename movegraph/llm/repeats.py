@@ -116,7 +116,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     place = "row long, first long, last long"
     parsed = stored(keyed.select("row", "text").mapInPandas(parse, f"{place}, context long, whole long"), "phrases")
-    twice = parsed.groupBy("context").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("context")
+    # Read from a table, the contexts leave Spark free to split the join where one is everywhere.
+    twice = stored(parsed.groupBy("context").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("context"), "contexts")
     repeated = stored(parsed.join(twice, "context"), "phrases")
     dictionary = repeated.groupBy("context", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
     kinds = dictionary.groupBy("context").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
