@@ -119,7 +119,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     # Read from a table, the contexts leave Spark free to split the join where one is everywhere.
     twice = stored(parsed.groupBy("context").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("context"), "contexts")
     repeated = stored(parsed.join(twice, "context"), "phrases")
-    dictionary = repeated.groupBy("context", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
+    counted = repeated.groupBy("context", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "last")).alias("at"))
+    dictionary = stored(counted, "dictionary")
     kinds = dictionary.groupBy("context").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     wanted = dictionary.join(kinds, "context").groupBy(F.col("at.row").alias("row")).agg(
         F.collect_list(F.struct("context", "n", "kinds", "at.first", "at.last")).alias("wanted")  # no more than the text has phrases
