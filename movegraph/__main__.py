@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import adaptive, driving, edges, ingest, models, points, stored, streams, travel, trips
+from .plans import adaptive, driving, edges, history, ingest, models, points, stored, streams, travel, trips
 from .session import build_session
 
 def _is_job(fn) -> bool:
@@ -23,7 +23,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (edges, ingest, points, trips, travel, driving, adaptive, stored, models, streams)
+    for module in (edges, ingest, points, trips, travel, driving, adaptive, history, stored, models, streams)
     for name, fn in vars(module).items()
     if not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__ and _is_job(fn)
 }

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import week_hour_bucket
-from ..operators.grid import CITY_GRID, expand_grid_specs, grid_from_specs, point_label
+from ..operators.grid import CITY_GRID, Grid, expand_grid_specs, grid_from_specs, point_label, usable_grid_specs
 from ..operators.snap import snap_to_grid
-from ..operators.trajectory import BUCKET, MoveGraph
+from ..operators.trajectory import BUCKET, DEFAULT, MoveGraph
 from ..sources.tables import read_pings, read_table, usable_position, valid_pings
+from .edges import move_graph
 
 
 def grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def off_grid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapped_valid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MoveGraph(read_pings(spark, data_dir)).snapped
+    return move_graph(spark, data_dir).snapped
 
 
 def unvisited_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket: pings, drivers, moves, distinct moves and distinct points."""
-    mg = MoveGraph(read_pings(spark, data_dir))
+    mg = move_graph(spark, data_dir)
     s = mg.snapped
     pings = s.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias("pings"),
@@ -165,7 +168,7 @@ def bucket_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver: pings, first and last time, active buckets, distinct points
     and moves over all its trajectories."""
-    mg = MoveGraph(read_pings(spark, data_dir))
+    mg = move_graph(spark, data_dir)
     s = mg.snapped
     per = s.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("pings"),
@@ -180,3 +183,41 @@ def driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         "driver_id", "pings", "first_ts", "last_ts", "buckets", "points",
         F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"),
     )
+
+
+def grid_report(pings: DataFrame, grid: Grid) -> DataFrame:
+    """How a grid divides the pings, as one row: points visited, the median snap
+    distance, moves, distinct edges, and edges that two drivers or more made."""
+    mg = MoveGraph(pings, DEFAULT.with_(grid=grid), materialize=True)
+    # The lower middle one; it counts how often each whole metre occurs.
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY metres)")
+    snapped = mg.snapped.agg(F.countDistinct("point_id").alias("visited"), median.cast("bigint").alias("median_m"))
+    edges = mg.moves().groupBy(BUCKET, "p1_id", "p2_id").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("driver_id") != F.max("driver_id")).alias("shared")
+    )
+    edges = edges.agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("edges"), F.count_if("shared").alias("shared_edges"))
+    return snapped.withColumn("grid_name", F.lit(grid.name)).join(edges.withColumn("grid_name", F.lit(grid.name)), "grid_name").select(
+        "grid_name",
+        F.lit(grid.size).cast("bigint").alias("points"),
+        "visited",
+        "median_m",
+        F.coalesce("moves", F.lit(0)).alias("moves"),
+        "edges",
+        "shared_edges",
+    )
+
+
+def grid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable grid settings on the real pings, to choose how finely to divide the city.
+
+    The settings are a short, hand-entered table; each is one pass over the pings.
+    """
+    specs = usable_grid_specs(read_table(spark, data_dir, "grid_specs"))
+    bounds = ["south", "north", "west", "east"]
+    finite = [F.abs(c) < float("inf") for c in bounds]
+    grids = specs.where(finite[0] & finite[1] & finite[2] & finite[3]).collect()
+    pings = read_pings(spark, data_dir)
+    rows = [grid_report(pings, Grid(*(float(g[c]) for c in bounds), g["lat_steps"], g["lon_steps"], g["grid_name"])) for g in grids]
+    if not rows:
+        return grid_report(pings, CITY_GRID).limit(0)
+    return reduce(DataFrame.unionByName, rows)
