@@ -1,5 +1,6 @@
 import random
 
+import movegraph.llm.decontamination as decontamination
 from movegraph.llm.decontamination import align, find_leaks
 
 
@@ -48,3 +49,26 @@ def test_finds_an_edited_copy_beside_a_whole_one(spark):
     docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited))], "doc_id long, text string")
     found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert sorted(r["doc_id"] for r in found) == [1, 2]
+
+
+def test_a_common_phrase_hides_no_leak_and_pairs_no_strangers(spark, monkeypatch):
+    # Made-up items that all begin with one stock phrase, and texts that all hold it.
+    rng = random.Random(12)
+    fill = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    phrase = fill(12)
+    items = {i: phrase + fill(rng.randint(5, 30)) for i in range(60)}
+    items |= {100 + i: phrase[: 10 + i % 3] for i in range(12)}  # nothing but the phrase
+    docs = {}
+    for i in range(120):
+        copy = list(items[i % 60])
+        for at in rng.sample(range(len(copy)), int(0.16 * len(copy)) if i % 2 else 0):
+            copy[at] = fill(1)[0]
+        docs[i] = fill(rng.randint(0, 80)) + (copy if i < 60 else phrase) + fill(rng.randint(0, 80))
+    compared = []
+    whole = decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda df, name: (compared.append(df.count()) if name == "pairs" else None, whole(df, name))[1])
+    text = lambda rows: [(i, " ".join(w)) for i, w in rows.items()]
+    found = find_leaks(spark.createDataFrame(text(docs), "doc_id long, text string"), spark.createDataFrame(text(items), "item_id long, text string"))
+    want = {(d, i) for d, words in docs.items() for i, item in items.items() if reference_alignment(words, item) >= 0.8}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and len(want) > 1_200
+    assert compared and compared[0] < len(want) + 200  # of 8,640 pairs that share the phrase
