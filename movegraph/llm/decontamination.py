@@ -35,9 +35,9 @@ def filter_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def hash_filter(hashes: DataFrame) -> np.ndarray:
     """A filter of fixed size, however many hashes there are: a fuller one only lets more through."""
     one, two = F.shiftrightunsigned("gram", 64 - FILTER_BITS), F.col("gram").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + (1 << FILTER_BITS)
-    places = hashes.select(F.explode(F.array(one, two)).alias("bit")).distinct().toPandas()["bit"]
+    places = hashes.select(F.explode(F.array(one, two)).alias("bit")).distinct().toArrow()["bit"]
     table = np.zeros(2 << FILTER_BITS, bool)
-    table[places.to_numpy(np.int64)] = True
+    table[places.to_numpy()] = True
     return np.packbits(table)
 
 

@@ -137,19 +137,21 @@ def learn_languages(labelled: DataFrame, sample: int = 2_000, vocabulary: int =
     )
     each = min(vocabulary, most_terms // (LONGEST_GRAM + 1) // max(1, sizes.count()))
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "term")
-    kept = terms.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= each).drop("place").toPandas()
-    lang, languages = pd.factorize(kept["lang"], sort=True)
+    kept = terms.withColumn("place", F.row_number().over(by_count)).filter(F.col("place") <= each).toArrow()
+    languages = sorted(set(kept["lang"].to_pylist()))
+    lang = np.searchsorted(languages, kept["lang"].to_pylist()) if languages else np.zeros(0, np.int64)
     kind, n = kept["kind"].to_numpy(), kept["n"].to_numpy()
+    index: tuple[dict[str, int], ...] = tuple({} for _ in range(LONGEST_GRAM + 1))
+    row, found = np.zeros(len(n), np.int64), 0
+    for i, (size, term) in enumerate(zip(kind.tolist(), kept["term"].to_pylist())):
+        row[i] = index[size].setdefault(term, found)
+        found += row[i] == found
     # Half a count for every term that a language lacks.
-    distinct = kept.drop_duplicates(["kind", "term"]).groupby("kind").size().reindex(range(LONGEST_GRAM + 1), fill_value=0)
+    distinct = np.array([[len(terms)] for terms in index])
     total = np.bincount(kind * len(languages) + lang, n, (LONGEST_GRAM + 1) * len(languages)).reshape(LONGEST_GRAM + 1, -1)
-    row, names = pd.factorize(kept["kind"].astype(str) + kept["term"].astype(str))
-    index: tuple[dict[str, int], ...] = tuple({} for _ in range(LONGEST_GRAM + 1))
-    for i, name in enumerate(names):
-        index[int(name[0])][name[1:]] = i
     order = np.argsort(row, kind="stable")
-    starts = np.searchsorted(row[order], np.arange(len(names) + 1))
-    unseen = np.log(0.5 / np.maximum(total + 0.5 * distinct.to_numpy()[:, None], 0.5))
+    starts = np.searchsorted(row[order], np.arange(found + 1))
+    unseen = np.log(0.5 / np.maximum(total + 0.5 * distinct, 0.5))
     return LanguageModel(tuple(languages), index, unseen, starts, lang[order], np.log(2 * n[order] + 1))
 
 
