@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ..functions.geodesy import with_geodesic_metres
 from ..functions.timefmt import week_hour_bucket
-from ..operators.grid import point_label
+from ..operators.components import connected_groups
+from ..operators.grid import CITY_GRID, point_label
 from ..operators.sequence import number_runs, time_slice, with_previous
+from ..operators.tracks import phone_tracks
 from ..operators.trajectory import BUCKET
-from ..sources.tables import read_table
+from ..session import stored
+from ..sources.tables import read_pings, read_table, valid_pings
 from .edges import move_graph
 from .trips import clean_trips
 
@@ -129,3 +132,53 @@ def traffic_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("metres") / F.col("seconds")).alias("speed_mps"),
         (F.sum("metres").over(point) / F.sum("seconds").over(point)).alias("usual_mps"),
     )
+
+
+def slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of neighbouring points and hours in which traffic ran at under half its usual speed.
+
+    Points touch their eight neighbours, in the same hour and the ones next to
+    it. A slowdown is named by its first hour and the least point in it.
+    """
+    hour = time_slice(F.col("ts"), 3600)
+    driven = road_segments(spark, data_dir).groupBy("point_id", hour.alias("hour"), "driver_id").agg(
+        F.count(F.lit(1)).alias("segments"), F.sum("metres").alias("metres"), F.sum("seconds").alias("seconds")
+    )
+    driven = stored(driven, "road-hours")
+    speed = F.sum("metres") / F.sum("seconds")
+    usual = driven.groupBy("point_id").agg(speed.alias("usual"))
+    cells = driven.groupBy("point_id", "hour").agg(speed.alias("speed")).join(usual, "point_id").where(F.col("speed") < F.col("usual") / 2)
+    node = lambda h, point: h * CITY_GRID.size + point  # ordered by hour, then point
+    slow = stored(cells.select("hour", "point_id", node(F.col("hour"), F.col("point_id")).alias("node")), "slow-hours")
+
+    cols = CITY_GRID.cols
+    steps = [(h, r, c) for h in (0, 1) for r in (-1, 0, 1) for c in (-1, 0, 1) if (h, r, c) > (0, 0, 0)]  # the others mirror these
+    near = F.explode(F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip("hrc", step)]) for step in steps]))
+    around = slow.select("*", near.alias("by")).where((F.col("point_id") % cols + F.col("by.c")).between(0, cols - 1))
+    beside = node(F.col("hour") + F.col("by.h"), F.col("point_id") + F.col("by.r") * cols + F.col("by.c"))
+    row = F.floor(F.col("point_id") / cols) + F.col("by.r")
+    links = around.where(row.between(0, CITY_GRID.rows - 1)).select(F.col("node").alias("a"), beside.alias("b"))
+    links = links.join(slow.select(F.col("node").alias("b")), "b", "left_semi")
+
+    of_group = connected_groups(slow, links).join(slow, "node").select("root", "hour", "point_id")
+    start = lambda h: F.timestamp_seconds(h * 3600)
+    return driven.join(of_group, ["hour", "point_id"]).groupBy("root").agg(
+        F.max("hour").alias("last"),
+        F.countDistinct("point_id").alias("points"),
+        F.countDistinct("driver_id").alias("drivers"),
+        F.sum("segments").alias("segments"),
+        speed.alias("speed_mps"),
+    ).select(
+        start(F.floor(F.col("root") / CITY_GRID.size)).alias("started_at"),
+        point_label(F.col("root") % CITY_GRID.size).alias("point"),
+        start(F.col("last") + 1).alias("ended_at"),
+        "points",
+        "drivers",
+        "segments",
+        "speed_mps",
+    )
+
+
+def device_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pings of each device id split into tracks that one phone can have driven."""
+    return phone_tracks(valid_pings(read_pings(spark, data_dir)))

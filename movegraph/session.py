@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC wall-clock times, adaptive execution (which
 # also splits skewed join partitions), and Arrow for the pandas UDF batches.
@@ -59,3 +59,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster's file system."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the scratch folder and read it back, so later steps
+    neither recompute it nor depend on the executors that made it."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
