@@ -29,7 +29,7 @@ BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 LOW = np.uint64(0xFFFFFFFF)
 BYTES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, dtype=np.uint64)
-PIECE = 1 << 20  # starts of a long text that are looked at together
+PIECE = 1 << 18  # starts of a long text that are looked at together
 TOGETHER = 2_048  # phrases with one context that are compared in one task
 
 
