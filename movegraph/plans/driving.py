@@ -73,22 +73,26 @@ def pings_of_trips(trips: DataFrame, pings: DataFrame) -> DataFrame:
 def trip_driven_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid points that each completed trip passed, in order, from its driver's pings.
 
-    Pings are collapsed into stays first; only those are gathered by trip.
+    Pings are collapsed into runs where they meet their trips; only the first
+    ping of each run is gathered by trip.
     """
     completed = clean_trips(read_table(spark, data_dir, "trips")).where(F.col("seconds").isNotNull())
     pings = move_graph(spark, data_dir).snapped.select("driver_id", "seq", "ts", "point_id")
-    mine = pings_of_trips(completed, pings).select("trip_id", "cell", "ts", "seq", "point_id")
-    stays = number_runs(mine, ["trip_id"], ["ts", "seq"], F.col("cell"), "point_id", "stay_no")
-    stays = stays.groupBy("trip_id", "stay_no").agg(F.min("point_id").alias("point_id"), F.count(F.lit(1)).alias("pings"))
-    paths = stays.groupBy("trip_id").agg(
-        F.sum("pings").alias("pings"),
-        F.array_sort(F.collect_list(F.struct("stay_no", point_label(F.col("point_id")).alias("point")))).alias("stays"),
+    met = ["driver_id", "cell", "trip_id"]
+    before = F.lag("point_id").over(Window.partitionBy(*met).orderBy("ts", "seq"))
+    mine = pings_of_trips(completed, pings).withColumn("starts", F.coalesce(before != F.col("point_id"), F.lit(True)))
+    runs = mine.groupBy(*met).agg(
+        F.count(F.lit(1)).alias("pings"), F.collect_list(F.when(F.col("starts"), F.struct("ts", "seq", "point_id"))).alias("runs")
     )
+    paths = runs.groupBy("trip_id").agg(F.sum("pings").alias("pings"), F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"))
+    # A run may go on in the next cell.
+    changes = F.filter("runs", lambda run, i: (i == 0) | (run["point_id"] != F.get("runs", i - 1)["point_id"]))
+    paths = paths.select("trip_id", "pings", F.transform(changes, lambda run: point_label(run["point_id"])).alias("path"))
     return completed.select("trip_id", "driver_id").join(paths, "trip_id", "left").select(
         "trip_id",
         "driver_id",
         F.coalesce("pings", F.lit(0)).alias("pings"),
-        F.coalesce("stays.point", F.array().cast("array<string>")).alias("path"),
+        F.coalesce("path", F.array().cast("array<string>")).alias("path"),
     )
 
 

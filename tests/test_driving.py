@@ -107,3 +107,19 @@ def test_stored_pings_serve_reports_without_snapping_or_shuffling_them(spark, fo
     assert "ArrowEvalPython" in plans[0] and "ArrowEvalPython" not in plans[1]
     spark.conf.unset(stored._setting(folder))  # other tests snap for themselves
     assert "Bucketed: true" in plans[1] and plans[1].count("Exchange hash") < plans[0].count("Exchange hash")
+
+
+def test_driven_paths_go_on_across_cells_and_are_gathered_as_runs(spark, tmp_path):
+    # A made-up trip that stands at one point over a full ten minutes, leaves it and comes back.
+    start = dt.datetime(2024, 3, 5, 12, 5)
+    spots = [(35.70, 51.30)] * 80 + [(35.72, 51.40)] * 3 + [(35.70, 51.30)] * 2
+    rows = [(i, "a", lat, lon, start + dt.timedelta(seconds=15 * i)) for i, (lat, lon) in enumerate(spots)]
+    spark.createDataFrame(rows, "seq long, driver_id string, lat double, lon double, ts timestamp").write.parquet(f"{tmp_path}/pings.parquet")
+    place = "pickup_lat double, pickup_lon double, dropoff_lat double, dropoff_lon double"
+    trip = (1, "a", "completed", start, start + dt.timedelta(hours=1), 35.70, 51.30, 35.70, 51.30)
+    trips = spark.createDataFrame([trip], f"trip_id long, driver_id string, status string, started_at timestamp, ended_at timestamp, {place}")
+    trips.write.parquet(f"{tmp_path}/trips.parquet")
+    found = driving.trip_driven_path(spark, str(tmp_path))
+    (row,) = found.collect()
+    assert row.pings == 85 and len(row.path) == 3 and row.path[0] == row.path[2] != row.path[1]
+    assert "Repartition" not in found._jdf.queryExecution().optimizedPlan().toString()
