@@ -1,5 +1,6 @@
 """Reading uploaded CSV files as text, with exact line numbers."""
 
+from movegraph.plans.ingest import move_graph_from_lines
 from movegraph.sources.csv_lines import read_csv_files, typed_lines
 
 
@@ -39,3 +40,12 @@ def test_large_file_is_read_in_splits_with_exact_line_numbers(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(rows) == 5_000 and all(r.line == int(r.lat) for r in rows)
+
+
+def test_uploads_are_checked_once(spark):
+    """The edges are made from stored lines, so no step parses or snaps them again."""
+    lines = [("f", n, "a", lat, "51.3", f"2024-03-05 12:00:0{n}") for n, lat in enumerate(("35.70", "35.72", "x", "35.70"))]
+    typed = typed_lines(spark.createDataFrame(lines, "file string, line long, driverId string, lat string, long string, time string"))
+    edges = move_graph_from_lines(typed).edges()
+    assert edges.count() == 2
+    assert "PythonUDF" not in (plan := edges._jdf.queryExecution().optimizedPlan().toString()) and "snap(" not in plan
