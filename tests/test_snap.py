@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from movegraph.functions.geodesy import geodesic_metres
+from movegraph.functions.geodesy import NEAR_ERROR, geodesic_metres, near_metres
 from movegraph.operators.grid import CITY_GRID, Grid
 from movegraph.operators.snap import nearest_points, snap_to_grid
 
@@ -119,3 +119,13 @@ def test_pings_on_the_other_side_of_the_globe_snap():
     lon = np.array([-128.6, -128.7, -128.2, -129.3, -100.0])
     point, metres = nearest_points(lat, lon, CITY_GRID)
     assert list(zip(point, metres)) == brute(lat, lon, CITY_GRID)
+
+
+def test_short_distances_are_exact_enough_to_truncate():
+    rng = np.random.default_rng(5)
+    lat, lon = rng.uniform(-69, 69, 20_000), rng.uniform(-179, 179, 20_000)
+    lat2, lon2 = lat + rng.uniform(-0.02, 0.02, 20_000), lon + rng.uniform(-0.02, 0.02, 20_000)
+    short, exact = near_metres(lat, lon, lat2, lon2), geodesic_metres(lat, lon, lat2, lon2)
+    known = np.isfinite(short)
+    assert known.sum() > 5_000 and not known[exact > 2_001].any()
+    assert np.abs(short - exact)[known].max() < NEAR_ERROR / 2
