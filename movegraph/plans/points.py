@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import week_hour_bucket
 from ..operators.grid import CITY_GRID, Grid, expand_grid_specs, grid_from_specs, point_label, usable_grid_specs
+from ..operators.sequence import time_slice, with_previous
 from ..operators.snap import snap_to_grid
-from ..operators.trajectory import BUCKET, DEFAULT, MoveGraph
+from ..operators.trajectory import BUCKET, MINUTE
+from ..session import stored
 from ..sources.tables import read_pings, read_table, usable_position, valid_pings
-from .edges import move_graph
+from .edges import move_graph, scan_partitions
 
 
 def grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,39 +185,63 @@ def driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def grid_report(pings: DataFrame, grid: Grid) -> DataFrame:
-    """How a grid divides the pings, as one row: points visited, the median snap
-    distance, moves, distinct edges, and edges that two drivers or more made."""
-    mg = MoveGraph(pings, DEFAULT.with_(grid=grid), materialize=True)
+def compare_grids(pings: DataFrame, grids: list[Grid], partitions: int | None = None) -> DataFrame:
+    """How each grid divides the pings: points visited, the median snap distance,
+    moves, distinct edges, and edges that two drivers or more made.
+
+    The order of a driver's pings does not depend on the grid, so the pings are
+    snapped to all grids, written and sorted once, in ``partitions`` tasks.
+    """
+    snapped = valid_pings(pings).select("seq", "driver_id", "lat", "lon", "ts", week_hour_bucket(F.col("ts")).alias(BUCKET))
+    for i, grid in enumerate(grids):
+        snapped = snap_to_grid(snapped, grid, point_id=f"point_{i}", metres=f"metres_{i}")
+    snapped = stored(snapped.drop("lat", "lon"), "snapped-pings")
+
+    def by_grid(df: DataFrame, **columns: str) -> DataFrame:
+        """A row of each ping for every grid, with the grid's own columns."""
+        each = [F.struct(F.lit(i).alias("grid"), *(F.col(f"{c}_{i}").alias(name) for name, c in columns.items())) for i in range(len(grids))]
+        return df.select(*(c for c in ("driver_id", BUCKET) if c in df.columns), F.inline(F.array(*each)))
+
+    visited = by_grid(snapped, point="point").select("grid", "point").distinct().groupBy("grid").agg(F.count(F.lit(1)).alias("visited"))
     # The lower middle one; it counts how often each whole metre occurs.
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY metres)")
-    snapped = mg.snapped.agg(F.countDistinct("point_id").alias("visited"), median.cast("bigint").alias("median_m"))
-    edges = mg.moves().groupBy(BUCKET, "p1_id", "p2_id").agg(
+    medians = by_grid(snapped, metres="metres").groupBy("grid").agg(median.cast("bigint").alias("median_m"))
+    keys, points = ["driver_id", BUCKET], [f"point_{i}" for i in range(len(grids))]
+    rows = snapped.select(*keys, "ts", "seq", *points, time_slice(F.col("ts")).alias(MINUTE))
+    rows = rows.repartition(*[partitions] * bool(partitions), *keys, MINUTE)
+    rows = with_previous(rows, keys, ["ts", "seq"], F.col(MINUTE), F.struct(*points), "before")
+    rows = rows.select("*", *(F.col(f"before.point_{i}").alias(f"before_{i}") for i in range(len(grids))))
+    moves = by_grid(rows, p1="before", p2="point").where("p1 <> p2")
+    edges = moves.groupBy("grid", BUCKET, "p1", "p2").agg(
         F.count(F.lit(1)).alias("n"), (F.min("driver_id") != F.max("driver_id")).alias("shared")
     )
-    edges = edges.agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("edges"), F.count_if("shared").alias("shared_edges"))
-    return snapped.withColumn("grid_name", F.lit(grid.name)).join(edges.withColumn("grid_name", F.lit(grid.name)), "grid_name").select(
-        "grid_name",
-        F.lit(grid.size).cast("bigint").alias("points"),
-        "visited",
-        "median_m",
-        F.coalesce("moves", F.lit(0)).alias("moves"),
-        "edges",
-        "shared_edges",
+    edges = edges.groupBy("grid").agg(
+        F.sum("n").alias("moves"), F.count(F.lit(1)).alias("edges"), F.count_if("shared").alias("shared_edges")
     )
+    known = [(i, grid.name, grid.size) for i, grid in enumerate(grids)]
+    report = pings.sparkSession.createDataFrame(known, "grid int, grid_name string, points bigint")
+    for part in (visited, medians, edges):
+        report = report.join(part, "grid", "left")
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("visited", "moves", "edges", "shared_edges")}
+    return report.withColumns(counts).select("grid_name", "points", "visited", "median_m", "moves", "edges", "shared_edges")
+
+
+def grid_report(pings: DataFrame, grid: Grid) -> DataFrame:
+    """How one grid divides the pings, as one row."""
+    return compare_grids(pings, [grid])
 
 
 def grid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable grid settings on the real pings, to choose how finely to divide the city.
 
-    The settings are a short, hand-entered table; each is one pass over the pings.
+    The settings are a short, hand-entered table.
     """
     specs = usable_grid_specs(read_table(spark, data_dir, "grid_specs"))
     bounds = ["south", "north", "west", "east"]
     finite = [F.abs(c) < float("inf") for c in bounds]
-    grids = specs.where(finite[0] & finite[1] & finite[2] & finite[3]).collect()
+    found = specs.where(finite[0] & finite[1] & finite[2] & finite[3]).collect()
+    grids = [Grid(*(float(g[c]) for c in bounds), int(g["lat_steps"]), int(g["lon_steps"]), g["grid_name"]) for g in found]
     pings = read_pings(spark, data_dir)
-    rows = [grid_report(pings, Grid(*(float(g[c]) for c in bounds), g["lat_steps"], g["lon_steps"], g["grid_name"])) for g in grids]
-    if not rows:
-        return grid_report(pings, CITY_GRID).limit(0)
-    return reduce(DataFrame.unionByName, rows)
+    if not grids:
+        return compare_grids(pings.limit(0), [CITY_GRID]).limit(0)
+    return compare_grids(pings, grids, scan_partitions(pings))

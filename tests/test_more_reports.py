@@ -165,3 +165,13 @@ def test_grid_report(spark, folder, pings, grid):
     median = int(np.sort(metres)[(len(metres) - 1) // 2])
     want = (grid.name, grid.size, len(set(point)), median, len(moved), len(drivers), int((drivers > 1).sum()))
     assert tuple(points.grid_report(spark.read.parquet(os.path.join(folder, "pings.parquet")), grid).first()) == want
+
+
+def test_more_grids_do_not_sort_the_pings_again(spark, folder):
+    pings = spark.read.parquet(os.path.join(folder, "pings.parquet"))
+    grids = [CITY_GRID, Grid(35.69, 35.75, 51.3, 51.4, 5, 1, "few")]
+    single = [points.grid_report(pings, grid) for grid in grids]
+    both = points.compare_grids(pings, grids)
+    sorts = [df._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") for df in (*single, both)]
+    assert len(set(sorts)) == 1
+    assert sorted(both.collect()) == sorted(r for df in single for r in df.collect())
