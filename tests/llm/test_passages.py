@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from movegraph.llm.passages import agreeing_stretches, compact_windows, repeated_passages
+from movegraph.llm.passages import agreeing_stretches, compact_windows, links_between, repeated_passages
 
 
 def test_windows_are_the_long_nodes_of_the_cartesian_tree():
@@ -57,3 +57,28 @@ def test_holders_of_parts_do_not_hide_whole_copies(spark):
     whole = {i: w for i, w in docs.items() if i < 300 or i >= 400}
     found = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in whole.items()], "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["twin_id"]) for r in found} == {(500 + i, 400 + i) for i in range(40)}
+
+
+def test_edited_copies_are_linked_whoever_else_holds_parts(spark):
+    rng = random.Random(9)
+    fill = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    docs = {}
+    for i in range(100):
+        passage = fill(60)
+        edited = passage[:30] + fill(1) + passage[31:]
+        docs |= {i: fill(60) + passage[:32] + fill(60), 1000 + i: fill(60) + passage[28:] + fill(60)}
+        docs |= {2000 + i: fill(60) + passage + fill(60), 3000 + i: fill(60) + edited + fill(60)}
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")).collect()
+    pairs = {tuple(sorted((r["doc_id"], r["twin_id"]))) for r in found}
+    assert pairs <= {(2000 + i, 3000 + i) for i in range(100)} and len(pairs) >= 98
+
+
+def test_links_join_all_labels_that_agree():
+    rng = np.random.default_rng(5)
+    fresh = lambda n: rng.integers(0, 2**32, n, dtype=np.uint32)
+    passage, line = fresh(50), fresh(20)
+    edited = [np.concatenate((passage[:a], fresh(5), passage[a + 5 :])) for a in range(5, 45, 5)]
+    texts = [np.concatenate((fresh(10), t, fresh(10))) for t in [passage, *edited]] + [np.concatenate((fresh(20), line, fresh(20))) for _ in range(30)]
+    found = list(links_between(np.arange(len(texts)), texts, 46, 37))
+    assert len(found) == 8 and {i for pair in found for i in pair} == set(range(9))
+    assert not list(links_between(np.repeat([3, 4], [9, 30]), texts, 46, 37))
